@@ -18,7 +18,8 @@ from fairtally.operators import countmin, sticky
 from fairtally.operators import streams as ops
 from fairtally.session import scratch_path
 from fairtally.sources.items import classified_lines, item_rejects, parse_items, write_items
-from fairtally.sources.runs import valid_stream_runs, validate_stream_runs
+from fairtally.sources.runs import valid_stream_runs
+from fairtally.sources.runs import validate_stream_runs as _validate_stream_runs
 from fairtally.sources.tables import ITEM_LINES, load
 
 # Frequency share that makes an item frequent in a whole stream.
@@ -127,9 +128,9 @@ def batch_sizes(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def validate_runs(spark: SparkSession, base: str) -> DataFrame:
+def validate_stream_runs(spark: SparkSession, base: str) -> DataFrame:
     """Every stream run checked, with sampling rate and thresholds when valid."""
-    return validate_stream_runs(load(spark, base, "stream_runs"), _lines(spark, base))
+    return _validate_stream_runs(load(spark, base, "stream_runs"), _lines(spark, base))
 
 
 # Whole-stream summaries.
