@@ -101,7 +101,7 @@ def admitted_batches(items: DataFrame, runs: DataFrame) -> DataFrame:
     stream_id, batch_id, items, items_before, last.
     """
     sizes = batch_sizes(items)
-    joined = sizes.join(runs.select("run_id", "stream_id", "n"), "stream_id")
+    joined = sizes.join(F.broadcast(runs.select("run_id", "stream_id", "n")), "stream_id")
     return (
         joined.where(F.col("items_before") < F.col("n"))
         .withColumn("last", (F.col("items_before") + F.col("items") >= F.col("n"))
@@ -124,7 +124,7 @@ def item_prefix(items: DataFrame, runs: DataFrame) -> DataFrame:
     the one batch that crosses n is ranked by seq, so no window ever spans a
     whole stream.
     """
-    admitted = admitted_batches(items, runs).join(runs.select("run_id", "n"), "run_id")
+    admitted = admitted_batches(items, runs).join(F.broadcast(runs.select("run_id", "n")), "run_id")
     whole = admitted.where(F.col("items_before") + F.col("items") <= F.col("n"))
     split = (admitted.where(F.col("items_before") + F.col("items") > F.col("n"))
              .withColumn("keep", F.col("n") - F.col("items_before")))

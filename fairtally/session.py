@@ -73,3 +73,16 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table under the work folder and read it back.
+
+    Used where one intermediate result feeds many branches of a job: it is
+    computed once, its lineage is cut, and a lost executor re-reads the file
+    instead of recomputing the branch.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
