@@ -15,11 +15,18 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app: str = "fairtally",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings these jobs assume: AQE on, UTC, no UI."""
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
+    """A session with the settings these jobs assume: AQE on, UTC, no UI.
+
+    ``driver_memory`` matters in local mode, where the driver JVM also runs
+    every task; on a cluster, size executors in the cluster's own settings.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (
         builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

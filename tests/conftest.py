@@ -22,7 +22,8 @@ def small(data_dir) -> str:
 def spark(tmp_path_factory):
     from fairtally.session import build_session
 
-    session = build_session("local[*]", app="fairtally-tests", shuffle_partitions=8)
+    session = build_session("local[*]", app="fairtally-tests", shuffle_partitions=8,
+                            driver_memory="8g")
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
