@@ -21,6 +21,7 @@ from fairtally.operators.traversal import (
     center_arrays,
     centers_frame,
     farthest_first,
+    traverse_small_groups,
 )
 
 RUN_KEY = ["run_id"]
@@ -85,12 +86,17 @@ def union_of_coresets(spark: SparkSession, block_tasks: list[Task]) -> DataFrame
 
 
 def two_round(points: DataFrame, runs: list) -> tuple[list[Task], list[Task]]:
-    """The two-round method: (round-one block tasks, final run tasks)."""
+    """The two-round method: (round-one block tasks, final run tasks).
+
+    Round two sees at most blocks x (k_a + k_b) points per run, a size fixed
+    by the run's parameters, so each run's union is traversed whole in one
+    grouped task instead of one distributed step per center.
+    """
     spark = points.sparkSession
     block_tasks = coreset(points, runs)
     union = union_of_coresets(spark, block_tasks)
     final = [Task(key=(r["run_id"],), k_a=r["k_a"], k_b=r["k_b"], seed=r["seed"]) for r in runs]
-    return block_tasks, farthest_first(union, final, RUN_KEY, FAIR)
+    return block_tasks, traverse_small_groups(union, final, RUN_KEY, FAIR)
 
 
 def assign(points: DataFrame, runs: list, tasks: list[Task]) -> DataFrame:

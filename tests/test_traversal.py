@@ -154,3 +154,22 @@ def test_cluster_sizes_cover_all_points(spark, small):
     counts = {r["dataset"]: r["n_points"] for r in cluster_jobs.group_counts(spark, small).collect()}
     for run in cluster_jobs._valid_runs(spark, small, "points", forced=True):
         assert total[run["run_id"]] == counts[run["dataset"]]
+
+
+@pytest.mark.parametrize("forced", [True, False])
+def test_grouped_kernel_equals_lockstep(spark, small, forced):
+    from fairtally.operators.traversal import Task, farthest_first, traverse_small_groups
+
+    points = clean_points(load(spark, small, "points"))
+    runs = cluster_jobs._valid_runs(spark, small, "points", forced=True if forced else None)
+    cands = kc.run_points(points, runs)
+
+    def tasks():
+        return [Task(key=(r["run_id"],), k_a=r["k_a"], k_b=r["k_b"], seed=r["seed"],
+                     start_id=r["first_point_id"] if forced else None) for r in runs]
+
+    a = farthest_first(cands, tasks(), kc.RUN_KEY, kc.FAIR)
+    b = traverse_small_groups(cands, tasks(), kc.RUN_KEY, kc.FAIR)
+    for x, y in zip(a, b):
+        assert [c[:3] for c in x.centers] == [c[:3] for c in y.centers]
+        assert [c[4] for c in x.centers] == [c[4] for c in y.centers]
