@@ -41,31 +41,48 @@ FIXED_CENTERS_PER_LABEL = 5
 WORST_POINTS = 10
 
 
-def _points(spark: SparkSession, base: str) -> DataFrame:
-    return load(spark, base, "points")
-
-
-def _clean_points(spark: SparkSession, base: str) -> DataFrame:
-    return _clean(_points(spark, base))
-
-
-def _file_points(spark: SparkSession, base: str) -> DataFrame:
-    return _read_lines(load(spark, base, "point_lines"))
-
-
-def _checked_runs(spark: SparkSession, base: str) -> DataFrame:
-    points = _points(spark, base)
-    lines = load(spark, base, "point_lines")
-    return _validate(load(spark, base, "clustering_runs"), points, lines,
-                     _clean(points), _read_lines(lines))
+class _Inputs:
+    """The tables of one job call, with each set's dimension computed once."""
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark, self.base = spark, base
+        self.points = load(spark, base, "points")
+        self.lines = load(spark, base, "point_lines")
+        self._dims = None
+        self._fdims = None
+
+    @property
+    def dims(self) -> dict:
+        if self._dims is None:
+            self._dims = set_dimensions(self.points)
+        return self._dims
+
+    @property
+    def fdims(self) -> dict:
+        if self._fdims is None:
+            self._fdims = file_dimensions(self.lines)
+        return self._fdims
+
+    def clean(self) -> DataFrame:
+        return _clean(self.points, self.dims)
+
+    def file_points(self) -> DataFrame:
+        return _read_lines(self.lines, self.fdims)
+
+    def checked_runs(self) -> DataFrame:
+        return _validate(load(self.spark, self.base, "clustering_runs"), self.points, self.lines,
+                         self.clean(), self.file_points())
+
+    def valid_runs(self, source: str, forced: bool | None = None) -> list:
+        """Collected valid runs of one source; ``forced`` keeps runs with a first point."""
+        df = self.checked_runs().where(F.col("valid") & (F.col("source") == source))
+        if forced is True:
+            df = df.where(F.col("first_point_id").isNotNull())
+        return sorted(collect_bounded(df, "clustering runs"), key=lambda r: r["run_id"])
 
 
 def _valid_runs(spark: SparkSession, base: str, source: str, forced: bool | None = None) -> list:
-    """Collected valid runs of one source; ``forced`` filters on first_point_id."""
-    df = _checked_runs(spark, base).where(F.col("valid") & (F.col("source") == source))
-    if forced is True:
-        df = df.where(F.col("first_point_id").isNotNull())
-    return sorted(collect_bounded(df, "clustering runs"), key=lambda r: r["run_id"])
+    return _Inputs(spark, base).valid_runs(source, forced)
 
 
 # Point quality.
@@ -73,24 +90,26 @@ def _valid_runs(spark: SparkSession, base: str, source: str, forced: bool | None
 
 def clean_points(spark: SparkSession, base: str) -> DataFrame:
     """Points clustering can use: complete, finite, of their set's dimension."""
-    return _clean_points(spark, base)
+    inp = _Inputs(spark, base)
+    return inp.clean()
 
 
 def point_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Unusable points with the first failed check."""
-    return _rejects(_points(spark, base))
+    inp = _Inputs(spark, base)
+    return _rejects(inp.points, inp.dims)
 
 
 def group_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per set: usable points and how many carry each quota label."""
-    return kc.set_counts(_clean_points(spark, base))
+    inp = _Inputs(spark, base)
+    return kc.set_counts(inp.clean())
 
 
 def point_dimensions(spark: SparkSession, base: str) -> DataFrame:
     """Per (set, coords length): rows, rows with bad values, and the set's dimension."""
-    points = _points(spark, base)
-    dims = set_dimensions(points)
-    classified = classify_points(points, dims)
+    inp = _Inputs(spark, base)
+    classified = classify_points(inp.points, inp.dims)
     length = F.size("coords")
     return (
         classified.withColumn("length", F.when(F.col("coords").isNotNull(), length).cast("int"))
@@ -106,7 +125,8 @@ def point_dimensions(spark: SparkSession, base: str) -> DataFrame:
 
 def label_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per (set, raw label): rows, usable rows, and whether the label has a quota."""
-    classified = classify_points(_points(spark, base))
+    inp = _Inputs(spark, base)
+    classified = classify_points(inp.points, inp.dims)
     return (
         classified.groupBy("dataset", "grp")
         .agg(F.count(F.lit(1)).alias("points"),
@@ -117,7 +137,8 @@ def label_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def duplicate_points(spark: SparkSession, base: str) -> DataFrame:
     """Locations shared by several usable points of a set (0.0 equals -0.0)."""
-    pts = _clean_points(spark, base).withColumn(
+    inp = _Inputs(spark, base)
+    pts = inp.clean().withColumn(
         "coords", F.transform("coords", lambda x: x + F.lit(0.0)))
     return (
         pts.groupBy("dataset", "coords")
@@ -133,20 +154,23 @@ def duplicate_points(spark: SparkSession, base: str) -> DataFrame:
 
 def read_point_lines(spark: SparkSession, base: str) -> DataFrame:
     """Points parsed from CSV lines, written partitioned by set."""
+    inp = _Inputs(spark, base)
     path = scratch_path(spark, "file-points")
-    write_points(_file_points(spark, base), path)
+    write_points(inp.file_points(), path)
     schema = "point_id bigint, coords array<double>, grp string, dataset string"
     return spark.read.schema(schema).parquet(path).select("point_id", "dataset", "coords", "grp")
 
 
 def point_line_rejects(spark: SparkSession, base: str) -> DataFrame:
     """CSV lines that are not points, with position and reason."""
-    return _line_rejects(load(spark, base, "point_lines"))
+    inp = _Inputs(spark, base)
+    return _line_rejects(inp.lines, inp.fdims)
 
 
 def point_file_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per uploaded file: lines, points, rejects by reason, header, label mix."""
-    lines = classify_lines(load(spark, base, "point_lines"))
+    inp = _Inputs(spark, base)
+    lines = classify_lines(inp.lines, inp.fdims)
     reason = F.col("reason")
     return lines.groupBy("file").agg(
         F.min("dataset").alias("dataset"),
@@ -165,10 +189,9 @@ def point_file_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def file_group_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per file-based set: dimension and the counts N, N_A, N_B, others."""
-    lines = load(spark, base, "point_lines")
-    dims = file_dimensions(lines)
-    counts = kc.set_counts(_read_lines(lines, dims))
-    dim_rows = [(k, v) for k, v in dims.items()]
+    inp = _Inputs(spark, base)
+    counts = kc.set_counts(inp.file_points())
+    dim_rows = [(k, v) for k, v in inp.fdims.items()]
     dim_df = spark.createDataFrame(dim_rows, "dataset string, dimension int")
     return counts.join(dim_df, "dataset").select(
         "dataset", "dimension", "n_points", "n_a", "n_b", "n_other")
@@ -179,13 +202,15 @@ def file_group_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def validate_clustering_runs(spark: SparkSession, base: str) -> DataFrame:
     """Every clustering run checked: valid, reason, source."""
-    return _checked_runs(spark, base).select("run_id", "valid", "reason", "source")
+    inp = _Inputs(spark, base)
+    return inp.checked_runs().select("run_id", "valid", "reason", "source")
 
 
 def assign_blocks(spark: SparkSession, base: str) -> DataFrame:
     """Block of every usable point for every valid run on the points table."""
-    runs = _valid_runs(spark, base, "points")
-    pts = kc.with_blocks(kc.run_points(_clean_points(spark, base), runs))
+    inp = _Inputs(spark, base)
+    runs = inp.valid_runs("points")
+    pts = kc.with_blocks(kc.run_points(inp.clean(), runs))
     return pts.select("run_id", "point_id", "block")
 
 
@@ -212,7 +237,7 @@ def _fixed_centers(points: DataFrame) -> DataFrame:
 
 
 def _nearest_fixed(spark: SparkSession, base: str) -> DataFrame:
-    pts = _clean_points(spark, base)
+    pts = _Inputs(spark, base).clean()
     centers = _fixed_centers(pts)
     near = nearest_of(F.col("coords"), F.col("centers"), "center_id")
     return (
@@ -256,9 +281,9 @@ def k_center_radius(spark: SparkSession, base: str) -> DataFrame:
 # Forced-start traversals.
 
 
-def _forced(spark: SparkSession, base: str, mode: str = kc.FAIR, source: str = "points"):
-    runs = _valid_runs(spark, base, source, forced=True)
-    points = _clean_points(spark, base) if source == "points" else _file_points(spark, base)
+def _forced(inp: "_Inputs", mode: str = kc.FAIR, source: str = "points"):
+    runs = inp.valid_runs(source, forced=True)
+    points = inp.clean() if source == "points" else inp.file_points()
     tasks = kc.forced_traversal(points, runs, mode)
     return points, runs, tasks
 
@@ -269,19 +294,22 @@ def _center_rows(spark: SparkSession, tasks) -> DataFrame:
 
 def fair_fft(spark: SparkSession, base: str) -> DataFrame:
     """Fair farthest-first traversal of each run's whole set from its forced start."""
-    _, _, tasks = _forced(spark, base)
+    inp = _Inputs(spark, base)
+    _, _, tasks = _forced(inp)
     return _center_rows(spark, tasks).select("run_id", "rank", "point_id", "grp", "gap")
 
 
 def fair_fft_files(spark: SparkSession, base: str) -> DataFrame:
     """The same traversal for runs that name a file-based point set."""
-    _, _, tasks = _forced(spark, base, source="point_lines")
+    inp = _Inputs(spark, base)
+    _, _, tasks = _forced(inp, source="point_lines")
     return _center_rows(spark, tasks).select("run_id", "rank", "point_id", "grp", "gap")
 
 
 def k_center_unconstrained(spark: SparkSession, base: str) -> DataFrame:
     """Plain farthest-first traversal with k = k_a + k_b, and its radius."""
-    points, runs, tasks = _forced(spark, base, FREE)
+    inp = _Inputs(spark, base)
+    points, runs, tasks = _forced(inp, FREE)
     rad = kc.radius(kc.assign(points, runs, tasks))
     return (_center_rows(spark, tasks).join(rad, "run_id", "left")
             .select("run_id", "rank", "point_id", "gap", "radius"))
@@ -289,7 +317,8 @@ def k_center_unconstrained(spark: SparkSession, base: str) -> DataFrame:
 
 def assign_points_to_centers(spark: SparkSession, base: str) -> DataFrame:
     """Cluster of every usable point under each run's forced-start fair centers."""
-    points, runs, tasks = _forced(spark, base)
+    inp = _Inputs(spark, base)
+    points, runs, tasks = _forced(inp)
     assigned = kc.assign(points, runs, tasks).select(
         "run_id", "point_id", "center_rank", "center_id", "distance")
     path = scratch_path(spark, "assignments")
@@ -301,7 +330,8 @@ def assign_points_to_centers(spark: SparkSession, base: str) -> DataFrame:
 
 def cluster_sizes(spark: SparkSession, base: str) -> DataFrame:
     """Size, label mix and reach of every cluster of the forced-start fair centers."""
-    points, runs, tasks = _forced(spark, base)
+    inp = _Inputs(spark, base)
+    points, runs, tasks = _forced(inp)
     assigned = kc.assign(points, runs, tasks)
     stats = (assigned.groupBy("run_id", F.col("center_rank").alias("rank"))
              .agg(F.count(F.lit(1)).alias("members"),
@@ -319,7 +349,8 @@ def cluster_sizes(spark: SparkSession, base: str) -> DataFrame:
 
 def group_radius(spark: SparkSession, base: str) -> DataFrame:
     """How far the worst-served A, B and other points are from their centers."""
-    points, runs, tasks = _forced(spark, base)
+    inp = _Inputs(spark, base)
+    points, runs, tasks = _forced(inp)
     assigned = kc.assign(points, runs, tasks)
     return (assigned.groupBy("run_id", kc.label_group(F.col("grp")).alias("grp"))
             .agg(F.count(F.lit(1)).alias("points"), F.max("distance").alias("radius"),
@@ -328,7 +359,8 @@ def group_radius(spark: SparkSession, base: str) -> DataFrame:
 
 def radius_by_rank(spark: SparkSession, base: str) -> DataFrame:
     """Covering radius after each added center of the forced-start fair traversal."""
-    points, runs, tasks = _forced(spark, base)
+    inp = _Inputs(spark, base)
+    points, runs, tasks = _forced(inp)
     profile = kc.radius_profile(points, runs, tasks)
     rows = []
     for t in tasks:
@@ -344,14 +376,16 @@ def radius_by_rank(spark: SparkSession, base: str) -> DataFrame:
 
 def outlier_points(spark: SparkSession, base: str) -> DataFrame:
     """The ten usable points worst served by each run's forced-start fair centers."""
-    points, runs, tasks = _forced(spark, base)
+    inp = _Inputs(spark, base)
+    points, runs, tasks = _forced(inp)
     worst = kc.top_worst(kc.assign(points, runs, tasks), WORST_POINTS)
     return worst.select("run_id", "rank", "point_id", "grp", "distance", "center_id")
 
 
 def fairness_cost(spark: SparkSession, base: str) -> DataFrame:
     """Radius of the fair traversal against the unconstrained one of the same size."""
-    points, runs, fair = _forced(spark, base)
+    inp = _Inputs(spark, base)
+    points, runs, fair = _forced(inp)
     free = kc.forced_traversal(points, runs, FREE)
     fair_rad = kc.radius(kc.assign(points, runs, fair)).withColumnRenamed("radius", "fair_radius")
     free_rad = kc.radius(kc.assign(points, runs, free)).withColumnRenamed("radius", "free_radius")
@@ -371,16 +405,18 @@ def fairness_cost(spark: SparkSession, base: str) -> DataFrame:
 
 def fair_coreset(spark: SparkSession, base: str) -> DataFrame:
     """Round one: per-block fair traversal with the full quotas."""
-    runs = _valid_runs(spark, base, "points")
-    tasks = kc.coreset(_clean_points(spark, base), runs)
+    inp = _Inputs(spark, base)
+    runs = inp.valid_runs("points")
+    tasks = kc.coreset(inp.clean(), runs)
     return centers_frame(spark, tasks, kc.BLOCK_KEY, kc.KEY_TYPES).select(
         "run_id", "block", "rank", "point_id", "grp")
 
 
 def fair_k_center(spark: SparkSession, base: str) -> DataFrame:
     """Final centers of the two-round fair k-center method."""
-    runs = _valid_runs(spark, base, "points")
-    _, final = kc.two_round(_clean_points(spark, base), runs)
+    inp = _Inputs(spark, base)
+    runs = inp.valid_runs("points")
+    _, final = kc.two_round(inp.clean(), runs)
     return _center_rows(spark, final).select("run_id", "rank", "point_id", "grp")
 
 
@@ -403,14 +439,16 @@ def _report(spark: SparkSession, points: DataFrame, runs: list) -> DataFrame:
 
 def fair_k_center_report(spark: SparkSession, base: str) -> DataFrame:
     """Two-round fair k-center for every valid run on the points table."""
-    runs = _valid_runs(spark, base, "points")
-    return _report(spark, _clean_points(spark, base), runs)
+    inp = _Inputs(spark, base)
+    runs = inp.valid_runs("points")
+    return _report(spark, inp.clean(), runs)
 
 
 def fair_k_center_files(spark: SparkSession, base: str) -> DataFrame:
     """Two-round fair k-center for every valid run on a file-based point set."""
-    runs = _valid_runs(spark, base, "point_lines")
-    return _report(spark, _file_points(spark, base), runs)
+    inp = _Inputs(spark, base)
+    runs = inp.valid_runs("point_lines")
+    return _report(spark, inp.file_points(), runs)
 
 
 def fair_k_center_quality(spark: SparkSession, base: str) -> DataFrame:
@@ -419,8 +457,9 @@ def fair_k_center_quality(spark: SparkSession, base: str) -> DataFrame:
     One row per valid run on the points table; the single-round columns are
     null for runs without a forced first point.
     """
-    points = _clean_points(spark, base)
-    runs = _valid_runs(spark, base, "points")
+    inp = _Inputs(spark, base)
+    points = inp.clean()
+    runs = inp.valid_runs("points")
     _, final = kc.two_round(points, runs)
     two = kc.radius(kc.assign(points, runs, final)).withColumnRenamed("radius", "two_round_radius")
     forced_runs = [r for r in runs if r["first_point_id"] is not None]
