@@ -89,3 +89,23 @@ def point_line_rejects(point_lines: DataFrame, dims: dict[str, int] | None = Non
 def write_points(points: DataFrame, path: str) -> None:
     """Store parsed points partitioned by set."""
     points.write.mode("errorifexists").partitionBy("dataset").parquet(path)
+
+
+def read_points_text(spark, path: str, dataset: str, work_path: str) -> DataFrame:
+    """Points from headerless ``x1,...,xD,label`` text files of any width.
+
+    Lines get an id from ``monotonically_increasing_id``, which is stable
+    only for a fixed file split, so the numbered lines are written to
+    ``work_path`` at once and everything downstream reads that table. Returns
+    the parsed points (point_id = line id) with the same rules as
+    ``read_point_lines``; rejected lines can be had from ``classify_lines``.
+    """
+    raw = (spark.read.text(path)
+           .select(F.monotonically_increasing_id().alias("line_id"),
+                   F.lit(dataset).alias("dataset"),
+                   F.input_file_name().alias("file"),
+                   F.lit(None).cast("bigint").alias("line_no"),
+                   F.col("value").alias("text")))
+    raw.write.mode("errorifexists").parquet(work_path)
+    numbered = spark.read.parquet(work_path)
+    return read_point_lines(numbered)
