@@ -40,9 +40,18 @@ def map_lookup(pairs: dict, key: Column, value_type: str) -> Column:
     return F.try_element_at(F.create_map(*args), key)
 
 
-def key_in(values, key: Column) -> Column:
-    """``key`` is one of a small set of driver-side values."""
-    values = list(values)
-    if not values:
-        return F.lit(False)
-    return key.isin(values)
+def parameter_table(df: DataFrame, what: str, limit: int = DRIVER_ROWS_LIMIT) -> DataFrame:
+    """A parameter table (runs, coefficients) prepared for the joins that use it.
+
+    When it holds at most ``limit`` rows it is rebuilt from its collected rows
+    and marked for broadcast, a mark that stays on every projection and filter
+    of it, so each join ships this small side and never the large one. A
+    larger table is written once to the work folder and joined by shuffle,
+    where adaptive execution splits skewed keys.
+    """
+    from fairtally.session import materialize
+
+    rows = df.limit(limit + 1).collect()
+    if len(rows) <= limit:
+        return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+    return materialize(df, what.replace(" ", "-"))

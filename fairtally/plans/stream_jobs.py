@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from fairtally.operators import countmin, sticky
 from fairtally.operators import streams as ops
-from fairtally.operators.common import collect_bounded
+from fairtally.operators.common import parameter_table
 from fairtally.session import materialize, scratch_path
 from fairtally.sources.items import classified_lines, item_rejects, parse_items, write_items
 from fairtally.sources.runs import valid_stream_runs
 from fairtally.sources.runs import validate_stream_runs as _validate_stream_runs
-from fairtally.sources.tables import ITEM_LINES, load
+from fairtally.sources.tables import load
 
 # Frequency share that makes an item frequent in a whole stream.
 STREAM_PHI = 0.05
@@ -40,9 +40,9 @@ def _items(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _runs(spark: SparkSession, base: str) -> DataFrame:
-    """Valid runs as a small local table (a run table holds parameters only)."""
+    """Valid runs, broadcast to every join when the table is small (see parameter_table)."""
     runs = valid_stream_runs(load(spark, base, "stream_runs"), _lines(spark, base))
-    return spark.createDataFrame(collect_bounded(runs, "stream runs"), runs.schema)
+    return parameter_table(runs, "stream runs")
 
 
 def _prefix(spark: SparkSession, base: str):
@@ -260,7 +260,7 @@ def exact_frequent_items(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _exact(hist: DataFrame, runs: DataFrame) -> DataFrame:
-    return (hist.join(F.broadcast(runs.select("run_id", "exact_threshold")), "run_id")
+    return (hist.join(runs.select("run_id", "exact_threshold"), "run_id")
             .where(F.col("freq") >= F.col("exact_threshold"))
             .select("run_id", "item", "freq"))
 
@@ -295,7 +295,7 @@ def count_min_lookup(spark: SparkSession, base: str) -> DataFrame:
     hist = ops.prefix_histogram(prefix)
     sketch = countmin.build(hist, runs)
     keys = (ops.distinct_items(items).select("stream_id", "item")
-            .join(F.broadcast(runs.select("run_id", "stream_id")), "stream_id").select("run_id", "item"))
+            .join(runs.select("run_id", "stream_id"), "stream_id").select("run_id", "item"))
     est = countmin.estimate(keys, sketch, runs)
     seen = hist.select("run_id", "item", F.lit(True).alias("in_prefix"))
     return (est.join(seen, ["run_id", "item"], "left")
@@ -322,7 +322,7 @@ def count_min_accuracy(spark: SparkSession, base: str) -> DataFrame:
     hist = ops.prefix_histogram(prefix)
     sketch = countmin.build(hist, runs)
     est = _estimates(hist, sketch, runs)
-    truth = (hist.join(F.broadcast(runs.select("run_id", "cm_threshold")), "run_id")
+    truth = (hist.join(runs.select("run_id", "cm_threshold"), "run_id")
              .where(F.col("freq") >= F.col("cm_threshold"))
              .select("run_id", "item", F.lit(True).alias("in_t")))
     reported = countmin.frequent_items(prefix, runs).select(
@@ -355,7 +355,7 @@ def count_min_collisions(spark: SparkSession, base: str) -> DataFrame:
     """Frequent prefix items sharing every bucket with another prefix item."""
     _, runs, prefix = _prefix(spark, base)
     hist = ops.prefix_histogram(prefix)
-    signed = (hist.join(F.broadcast(runs.select("run_id", "w", "cm_a", "cm_b", "cm_threshold")), "run_id")
+    signed = (hist.join(runs.select("run_id", "w", "cm_a", "cm_b", "cm_threshold"), "run_id")
               .withColumn("sig", countmin.signature(F.col("item"), F.col("cm_a"), F.col("cm_b"),
                                                     F.col("w"))))
     frequent = signed.where(F.col("freq") >= F.col("cm_threshold")).select("run_id", "sig", "item")
@@ -399,7 +399,7 @@ def sticky_accuracy(spark: SparkSession, base: str) -> DataFrame:
     dictionary = sticky.dictionary_batch(sticky.trials(prefix, runs))
     answer = sticky.frequent_items(dictionary, hist, runs).select(
         "run_id", "item", F.lit(True).alias("in_s"))
-    truth = (hist.join(F.broadcast(runs.select("run_id", "cm_threshold")), "run_id")
+    truth = (hist.join(runs.select("run_id", "cm_threshold"), "run_id")
              .where(F.col("freq") >= F.col("cm_threshold"))
              .select("run_id", "item", F.lit(True).alias("in_t")))
     both = truth.join(answer, ["run_id", "item"], "full_outer").groupBy("run_id").agg(

@@ -127,3 +127,20 @@ def test_count_min_never_underestimates(spark, small):
     assert est.where(F.col("excess") < 0).count() == 0
     truth = stream_jobs.count_min_accuracy(spark, small)
     assert truth.where(F.col("false_negatives") != 0).count() == 0
+
+
+def test_large_run_tables_take_the_shuffle_path(spark, small):
+    from fairtally.operators.common import parameter_table
+    from fairtally.sources.runs import valid_stream_runs
+    from fairtally.sources.tables import load
+
+    lines = load(spark, small, "item_lines")
+    checked = valid_stream_runs(load(spark, small, "stream_runs"), lines)
+    items = stream_jobs._items(spark, small)
+    answers = []
+    for limit in (1_000_000, 1):
+        runs = parameter_table(checked, "stream runs", limit=limit)
+        prefix = ops.batch_prefix(items, runs)
+        answers.append(sorted(tuple(r) for r in countmin.frequent_items(prefix, runs).collect()))
+    assert answers[0] == answers[1]
+    assert answers[0]
