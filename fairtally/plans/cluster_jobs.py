@@ -480,3 +480,25 @@ def fair_k_center_quality(spark: SparkSession, base: str) -> DataFrame:
                        F.col("two_round_radius") / F.col("single_round_radius"))
                 .alias("radius_ratio"))
     )
+
+
+def coreset_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """Per valid run and block: points, quota-label mix and round-one centers.
+
+    Round two works on the union of the blocks' centers, at most
+    blocks x (k_a + k_b) points, while a block holds about N / blocks points;
+    this table shows both sides of that trade-off for choosing ``blocks``.
+    """
+    inp = _Inputs(spark, base)
+    runs = inp.valid_runs("points")
+    blocked = kc.with_blocks(kc.run_points(inp.clean(), runs))
+    sizes = blocked.groupBy("run_id", "block").agg(
+        F.count(F.lit(1)).alias("points"),
+        F.count_if(F.col("grp") == "A").alias("points_a"),
+        F.count_if(F.col("grp") == "B").alias("points_b"))
+    tasks = kc.coreset(inp.clean(), runs)
+    centers = centers_frame(spark, tasks, kc.BLOCK_KEY, kc.KEY_TYPES).groupBy("run_id", "block").agg(
+        F.count(F.lit(1)).alias("centers"))
+    return (sizes.join(centers, ["run_id", "block"], "left")
+            .select("run_id", "block", "points", "points_a", "points_b",
+                    F.coalesce("centers", F.lit(0)).cast("bigint").alias("centers")))

@@ -173,3 +173,14 @@ def test_grouped_kernel_equals_lockstep(spark, small, forced):
     for x, y in zip(a, b):
         assert [c[:3] for c in x.centers] == [c[:3] for c in y.centers]
         assert [c[4] for c in x.centers] == [c[4] for c in y.centers]
+
+
+def test_coreset_sizes_add_up(spark, small):
+    sizes = cluster_jobs.coreset_sizes(spark, small)
+    counts = {r["dataset"]: r for r in cluster_jobs.group_counts(spark, small).collect()}
+    per_run = {r["run_id"]: r for r in sizes.groupBy("run_id").agg(
+        F.sum("points").alias("points"), F.sum("centers").alias("centers")).collect()}
+    for run in cluster_jobs._valid_runs(spark, small, "points"):
+        assert per_run[run["run_id"]]["points"] == counts[run["dataset"]]["n_points"]
+    for r in sizes.collect():
+        assert r["centers"] <= r["points"]
