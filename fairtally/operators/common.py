@@ -55,3 +55,37 @@ def parameter_table(df: DataFrame, what: str, limit: int = DRIVER_ROWS_LIMIT) ->
     if len(rows) <= limit:
         return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
     return materialize(df, what.replace(" ", "-"))
+
+
+# Batches per chunk of a running total (see running_total).
+CHUNK_BATCHES = 65536
+
+
+def running_total(df: DataFrame, keys: list[str], order: str, value: str, out: str,
+                  peers: bool = False, chunk: int = CHUNK_BATCHES) -> DataFrame:
+    """Add ``out``: the running sum of ``value`` within ``keys`` in ``order`` order.
+
+    ``order`` is a non-negative integer column such as a batch id. Rows are
+    cut into chunks of ``chunk`` consecutive order values; chunk totals give
+    each chunk its starting offset through a window over the totals only, and
+    the running sum inside a chunk is a window partitioned by (keys, chunk).
+    No window partition ever holds more than one chunk, however many rows one
+    key has. With ``peers`` the sum includes every row of equal order value
+    (a RANGE frame), else rows count one by one in order (a ROWS frame, ties
+    in any order).
+    """
+    from pyspark.sql import Window
+
+    part = "_chunk"
+    with_chunk = df.withColumn(part, F.floor(F.col(order) / F.lit(chunk)))
+    totals = with_chunk.groupBy(*keys, part).agg(F.sum(value).alias("_chunk_total"))
+    before = (Window.partitionBy(*keys).orderBy(part)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select(*keys, part, F.coalesce(F.sum("_chunk_total").over(before),
+                                                    F.lit(0)).alias("_offset"))
+    inner = Window.partitionBy(*keys, part).orderBy(order)
+    inner = (inner.rangeBetween(Window.unboundedPreceding, Window.currentRow) if peers
+             else inner.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (with_chunk.join(offsets, keys + [part])
+            .withColumn(out, (F.col("_offset") + F.sum(value).over(inner)).cast("bigint"))
+            .drop(part, "_offset"))

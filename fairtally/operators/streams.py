@@ -2,8 +2,9 @@
 
 Inputs are typed items (stream_id, seq, batch_id, item). Aggregates are keyed
 so Spark's partial (map-side) aggregation absorbs hot items before any
-shuffle. Windows are only used over per-batch or per-item tables, never over
-raw lines, so a window partition holds at most one stream's batches.
+shuffle. Running totals over batches are computed chunk by chunk
+(``running_total``), so no window partition holds more than one chunk of a
+stream's batches, however long the stream.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fairtally.operators.common import running_total
+
 
 def item_histogram(items: DataFrame) -> DataFrame:
     """Exact frequency of every item of every stream, with first and last seq."""
@@ -29,10 +32,8 @@ def batch_item_counts(items: DataFrame) -> DataFrame:
 def histogram_updates(items: DataFrame) -> DataFrame:
     """Running frequency of each item as of every batch in which it occurs."""
     per_batch = batch_item_counts(items)
-    w = (Window.partitionBy("stream_id", "item").orderBy("batch_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return per_batch.select("stream_id", "batch_id", "item",
-                            F.sum("freq").over(w).alias("freq_so_far"))
+    return running_total(per_batch, ["stream_id", "item"], "batch_id", "freq",
+                         "freq_so_far").select("stream_id", "batch_id", "item", "freq_so_far")
 
 
 def distinct_items(items: DataFrame) -> DataFrame:
@@ -45,16 +46,11 @@ def distinct_growth(items: DataFrame) -> DataFrame:
     per_batch = items.groupBy("stream_id", "batch_id").agg(F.count(F.lit(1)).alias("items"))
     firsts = (distinct_items(items).groupBy("stream_id", F.col("first_batch").alias("batch_id"))
               .agg(F.count(F.lit(1)).alias("new_items")))
-    w = (Window.partitionBy("stream_id").orderBy("batch_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (
-        per_batch.join(firsts, ["stream_id", "batch_id"], "left")
-        .withColumn("new_items", F.coalesce("new_items", F.lit(0)).cast("bigint"))
-        .select("stream_id", "batch_id",
-                F.sum("items").over(w).cast("bigint").alias("items_so_far"),
-                "new_items",
-                F.sum("new_items").over(w).cast("bigint").alias("distinct_so_far"))
-    )
+    joined = (per_batch.join(firsts, ["stream_id", "batch_id"], "left")
+              .withColumn("new_items", F.coalesce("new_items", F.lit(0)).cast("bigint")))
+    joined = running_total(joined, ["stream_id"], "batch_id", "items", "items_so_far")
+    joined = running_total(joined, ["stream_id"], "batch_id", "new_items", "distinct_so_far")
+    return joined.select("stream_id", "batch_id", "items_so_far", "new_items", "distinct_so_far")
 
 
 def top_items(histogram: DataFrame, stream_items: DataFrame, k: int = 10) -> DataFrame:
@@ -83,13 +79,13 @@ def stream_sizes(items: DataFrame) -> DataFrame:
 def batch_sizes(items: DataFrame) -> DataFrame:
     """Items per non-empty batch with the items of earlier batches of the stream."""
     per_batch = items.groupBy("stream_id", "batch_id").agg(F.count(F.lit(1)).alias("items"))
-    w = Window.partitionBy("stream_id").orderBy("batch_id")
+    last = per_batch.groupBy("stream_id").agg(F.max("batch_id").alias("last_batch"))
     return (
-        per_batch
-        .withColumn("items_before", F.coalesce(
-            F.sum("items").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-            .cast("bigint"))
-        .withColumn("stream_last", F.lead("batch_id").over(w).isNull())
+        running_total(per_batch, ["stream_id"], "batch_id", "items", "items_through")
+        .withColumn("items_before", (F.col("items_through") - F.col("items")).cast("bigint"))
+        .join(last, "stream_id")
+        .withColumn("stream_last", F.col("batch_id") == F.col("last_batch"))
+        .drop("items_through", "last_batch")
     )
 
 

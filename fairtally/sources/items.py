@@ -49,6 +49,16 @@ def item_rejects(lines: DataFrame) -> DataFrame:
     )
 
 
+# Consecutive lines of one stream that share an output file.
+LINES_PER_FILE = 1_000_000
+
+
 def write_items(items: DataFrame, path: str) -> None:
-    """Store the items table partitioned by stream, for the jobs downstream."""
-    items.repartition("stream_id").write.mode("errorifexists").partitionBy("stream_id").parquet(path)
+    """Store the items table partitioned by stream, for the jobs downstream.
+
+    Rows are grouped by stream and by ranges of ``LINES_PER_FILE`` positions,
+    so files stay bounded and a very long stream is written by many tasks.
+    """
+    spread = F.floor(F.col("seq") / F.lit(LINES_PER_FILE))
+    (items.repartition("stream_id", spread)
+     .write.mode("errorifexists").partitionBy("stream_id").parquet(path))

@@ -144,3 +144,28 @@ def test_large_run_tables_take_the_shuffle_path(spark, small):
         answers.append(sorted(tuple(r) for r in countmin.frequent_items(prefix, runs).collect()))
     assert answers[0] == answers[1]
     assert answers[0]
+
+
+@pytest.mark.parametrize("peers", [False, True])
+def test_chunked_running_total_equals_one_window(spark, peers):
+    from pyspark.sql import Window
+
+    from fairtally.operators.common import running_total
+
+    # Made-up keyed rows with repeated order values, spread over many chunks.
+    rows = [(k, b, v) for k in (1, 2) for b in range(40) for v in (1, 2, 5) if (b + v + k) % 3]
+    df = spark.createDataFrame(rows, "k bigint, b bigint, v bigint")
+    got = sorted(tuple(r) for r in running_total(df, ["k"], "b", "v", "s", peers=peers, chunk=7)
+                 .select("k", "b", "v", "s").collect())
+    w = Window.partitionBy("k").orderBy("b")
+    w = (w.rangeBetween(Window.unboundedPreceding, Window.currentRow) if peers
+         else w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    want = sorted(tuple(r) for r in df.withColumn("s", F.sum("v").over(w)).collect())
+    if peers:
+        assert got == want
+    else:
+        assert [g[:3] for g in got] == [x[:3] for x in want]
+        totals = {}
+        for k, b, v, s in got:
+            totals.setdefault(k, []).append(s)
+        assert all(max(ss) == sum(v for kk, _, v in rows if kk == k) for k, ss in totals.items())
