@@ -72,7 +72,7 @@ checked AS (
     CASE WHEN r.dataset IN (SELECT dataset FROM points) THEN 'points'
          WHEN r.dataset IN (SELECT dataset FROM point_lines) THEN 'point_lines' END AS source
   FROM clustering_runs r),
-judged AS (
+assessed AS (
   SELECT c.*,
     CASE WHEN k_a < 0 OR k_b < 0 OR k_a + k_b < 1 THEN 'quota'
          WHEN NOT (blocks >= 1) THEN 'blocks'
@@ -158,13 +158,13 @@ SELECT v.dataset, any_value(d.dimension)::INTEGER AS dimension, count(*) AS n_po
 FROM lvalid v JOIN fdims d ON d.dataset = v.dataset GROUP BY v.dataset"""
 
 VALIDATE_CLUSTERING_RUNS = _with(CLASSIFIED_POINTS, CLASSIFIED_LINES, CHECKED_RUNS) + """
-SELECT run_id, reason IS NULL AS valid, reason, source FROM judged"""
+SELECT run_id, reason IS NULL AS valid, reason, source FROM assessed"""
 
 ASSIGN_BLOCKS = _with(CLASSIFIED_POINTS, CLASSIFIED_LINES, CHECKED_RUNS) + """
 SELECT j.run_id, v.point_id,
        ((('0x' || substr(md5(j.seed::VARCHAR || ':block/' || v.point_id::VARCHAR), 1, 8))::BIGINT)
         % j.blocks)::INTEGER AS block
-FROM judged j JOIN valid v ON v.dataset = j.dataset
+FROM assessed j JOIN valid v ON v.dataset = j.dataset
 WHERE j.reason IS NULL AND j.source = 'points'"""
 
 NEAREST_CENTER = _with(CLASSIFIED_POINTS, FIXED) + """
