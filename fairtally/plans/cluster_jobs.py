@@ -382,11 +382,22 @@ def outlier_points(spark: SparkSession, base: str) -> DataFrame:
     return worst.select("run_id", "rank", "point_id", "grp", "distance", "center_id")
 
 
+def _both(first, second):
+    """Run two independent traversals as concurrent Spark jobs; returns both results."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        a, b = pool.submit(first), pool.submit(second)
+        return a.result(), b.result()
+
+
 def fairness_cost(spark: SparkSession, base: str) -> DataFrame:
     """Radius of the fair traversal against the unconstrained one of the same size."""
     inp = _Inputs(spark, base)
-    points, runs, fair = _forced(inp)
-    free = kc.forced_traversal(points, runs, FREE)
+    runs = inp.valid_runs("points", forced=True)
+    points = inp.clean()
+    fair, free = _both(lambda: kc.forced_traversal(points, runs, kc.FAIR),
+                       lambda: kc.forced_traversal(points, runs, FREE))
     fair_rad = kc.radius(kc.assign(points, runs, fair)).withColumnRenamed("radius", "fair_radius")
     free_rad = kc.radius(kc.assign(points, runs, free)).withColumnRenamed("radius", "free_radius")
     sizes = spark.createDataFrame(
@@ -460,10 +471,10 @@ def fair_k_center_quality(spark: SparkSession, base: str) -> DataFrame:
     inp = _Inputs(spark, base)
     points = inp.clean()
     runs = inp.valid_runs("points")
-    _, final = kc.two_round(points, runs)
-    two = kc.radius(kc.assign(points, runs, final)).withColumnRenamed("radius", "two_round_radius")
     forced_runs = [r for r in runs if r["first_point_id"] is not None]
-    single = kc.forced_traversal(points, forced_runs, kc.FAIR)
+    (_, final), single = _both(lambda: kc.two_round(points, runs),
+                               lambda: kc.forced_traversal(points, forced_runs, kc.FAIR))
+    two = kc.radius(kc.assign(points, runs, final)).withColumnRenamed("radius", "two_round_radius")
     one = kc.radius(kc.assign(points, forced_runs, single)).withColumnRenamed(
         "radius", "single_round_radius")
     sizes = spark.createDataFrame(

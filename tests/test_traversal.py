@@ -184,3 +184,18 @@ def test_coreset_sizes_add_up(spark, small):
         assert per_run[run["run_id"]]["points"] == counts[run["dataset"]]["n_points"]
     for r in sizes.collect():
         assert r["centers"] <= r["points"]
+
+
+def test_fairness_cost_agrees_with_its_parts(spark, small):
+    cost = {r["run_id"]: r for r in cluster_jobs.fairness_cost(spark, small).collect()}
+    fair = {r["run_id"]: r["r"] for r in cluster_jobs.group_radius(spark, small)
+            .groupBy("run_id").agg(F.max("radius").alias("r")).collect()}
+    free = {r["run_id"]: (r["radius"], r["n"]) for r in cluster_jobs.k_center_unconstrained(spark, small)
+            .groupBy("run_id").agg(F.max("radius").alias("radius"), F.count("*").alias("n")).collect()}
+    fft = {r["run_id"]: r["n"] for r in cluster_jobs.fair_fft(spark, small)
+           .groupBy("run_id").agg(F.count("*").alias("n")).collect()}
+    assert cost and set(cost) == set(fair) == set(free)
+    for run_id, row in cost.items():
+        assert row["fair_radius"] == fair[run_id]
+        assert (row["free_radius"], row["free_centers"]) == free[run_id]
+        assert row["fair_centers"] == fft[run_id]
