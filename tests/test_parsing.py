@@ -9,6 +9,7 @@ from fairtally.sources.tables import ITEM_LINES, POINT_LINES, POINTS
 
 
 def _lines(spark, texts):
+    # Made-up stream lines: one stream, two lines per micro-batch.
     rows = [(1, i, i // 2, None, None, t) for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, ITEM_LINES)
 
@@ -37,6 +38,7 @@ def test_redelivered_lines_count_once(spark):
 
 
 def test_point_dimension_and_reasons(spark):
+    # Made-up points of two small sets, with deliberately broken rows.
     nan, inf = float("nan"), float("inf")
     rows = [(1, "s", [0.0, 1.0], "A"), (2, "s", [2.0, 3.0], "B"), (3, "s", [1.0], "A"),
             (4, "s", None, "A"), (5, "s", [1.0, None], "A"), (6, "s", [nan, 1.0], "B"),
@@ -51,6 +53,7 @@ def test_point_dimension_and_reasons(spark):
 
 
 def test_csv_point_lines(spark):
+    # Made-up CSV lines, including a header and deliberately malformed ones.
     texts = ["lat,lon,label", "1.5,2,A", " 3 ,\t4e1,B\r", "", "  ", "1,2", "1;2;A",
              "NaN,1,A", "1e400,1,A", "1,2,3,A", "-.5,+6.,a", "5,6,A extra tag"]
     rows = [(i + 1, "set", "f.csv", i + 1, t) for i, t in enumerate(texts)]

@@ -11,6 +11,9 @@ from fairtally.operators import streams as ops
 from fairtally.plans import stream_jobs
 
 
+# Made-up runs and prefixes: one run on one stream, items given batch by batch.
+
+
 def _runs(spark, n, phi=0.5, epsilon=0.1, delta=0.1, w=16, cm_a=(3, 7), cm_b=(1, 2), seed=11):
     r = math.ceil(math.log(1 / (delta * phi)) / epsilon)
     row = (1, 1, n, phi, epsilon, delta, len(cm_a), w, list(cm_a), list(cm_b), seed, r,

@@ -199,3 +199,31 @@ def test_fairness_cost_agrees_with_its_parts(spark, small):
         assert row["fair_radius"] == fair[run_id]
         assert (row["free_radius"], row["free_centers"]) == free[run_id]
         assert row["fair_centers"] == fft[run_id]
+
+
+def test_assignment_and_outliers_equal_brute_force(spark, small):
+    points = clean_points(load(spark, small, "points"))
+    runs = {r["run_id"]: r for r in cluster_jobs._valid_runs(spark, small, "points", forced=True)}
+    by_set = {}
+    for r in points.collect():
+        by_set.setdefault(r["dataset"], []).append((r["point_id"], list(r["coords"]), r["grp"]))
+    centers = {}
+    for r in cluster_jobs.fair_fft(spark, small).collect():
+        centers.setdefault(r["run_id"], []).append((r["rank"], r["point_id"]))
+    assigned = {(r["run_id"], r["point_id"]): (r["center_rank"], r["center_id"], r["distance"])
+                for r in cluster_jobs.assign_points_to_centers(spark, small).collect()}
+    outliers = {}
+    for r in cluster_jobs.outlier_points(spark, small).collect():
+        outliers.setdefault(r["run_id"], []).append((r["rank"], r["point_id"], r["distance"]))
+    for run_id, run in runs.items():
+        pts = by_set[run["dataset"]]
+        coords = {p[0]: p[1] for p in pts}
+        ranked = sorted(centers[run_id])
+        want = {}
+        for pid, c, _ in pts:
+            best = min(((dist(c, coords[cid]), rank, cid) for rank, cid in ranked))
+            want[pid] = (best[1], best[2], best[0])
+            assert assigned[(run_id, pid)] == want[pid]
+        worst = sorted(want.items(), key=lambda kv: (-kv[1][2], kv[0]))[:10]
+        got = sorted(outliers[run_id])
+        assert [(g[1], g[2]) for g in got] == [(pid, v[2]) for pid, v in worst]
