@@ -58,7 +58,7 @@ def _prefix(spark: SparkSession, base: str):
 def read_item_lines(spark: SparkSession, base: str) -> DataFrame:
     """Typed items, one per (stream_id, seq), written partitioned by stream."""
     path = scratch_path(spark, "items")
-    write_items(_items(spark, base), path)
+    write_items(_lines(spark, base), path)
     schema = "seq bigint, batch_id bigint, batch_time timestamp, item bigint, stream_id bigint"
     return (spark.read.schema(schema).parquet(path)
             .select("stream_id", "seq", "batch_id", "batch_time", "item"))

@@ -53,12 +53,20 @@ def item_rejects(lines: DataFrame) -> DataFrame:
 LINES_PER_FILE = 1_000_000
 
 
-def write_items(items: DataFrame, path: str) -> None:
-    """Store the items table partitioned by stream, for the jobs downstream.
-
-    Rows are grouped by stream and by ranges of ``LINES_PER_FILE`` positions,
-    so files stay bounded and a very long stream is written by many tasks.
+def write_items(lines: DataFrame, path: str) -> None:
+    """Parse raw lines and store the valid items partitioned by stream.
+
+    Lines are hash-partitioned once by stream and by ranges of
+    ``LINES_PER_FILE`` positions; de-duplicating on (stream, range, seq),
+    which is the same as on (stream, seq), reuses that partitioning, so one
+    shuffle both removes redelivered copies and lays out the files. Files stay
+    bounded and a very long stream is written by many tasks.
     """
-    spread = F.floor(F.col("seq") / F.lit(LINES_PER_FILE))
-    (items.repartition("stream_id", spread)
-     .write.mode("errorifexists").partitionBy("stream_id").parquet(path))
+    laid = (lines.select("stream_id", "seq", "batch_id", "batch_time", "text")
+            .withColumn("seq_range", F.floor(F.col("seq") / F.lit(LINES_PER_FILE)))
+            .repartition("stream_id", "seq_range")
+            .dropDuplicates(["stream_id", "seq_range", "seq"]))
+    items = (laid.where(integer_reason(F.col("text")).isNull())
+             .select("stream_id", "seq", "batch_id", "batch_time",
+                     integer_value(F.col("text")).alias("item")))
+    items.write.mode("errorifexists").partitionBy("stream_id").parquet(path)
