@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairtally.llm.texts import lower_ascii, settled, words_of
+from fairtally.llm.texts import settled, words_of
 
 # Frequent function words of English, French, German and Spanish.
 STOP_WORDS = (
@@ -23,6 +23,8 @@ STOP_WORDS = (
     "el los las del y se con su al lo no es para una por"
 ).split()
 
+_STOP_FORMS = [*STOP_WORDS, *[word.capitalize() for word in STOP_WORDS]]
+
 SYMBOLS = "#*$%&|<>"
 
 
@@ -49,10 +51,6 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
 
-def _count_of(text: Column, characters: str) -> Column:
-    return F.char_length(text) - F.char_length(F.translate(text, characters, ""))
-
-
 def _measures(docs: DataFrame, row: Column, id_col: str, text_col: str) -> DataFrame:
     """One row per document with its measures beside ``row``."""
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -60,9 +58,8 @@ def _measures(docs: DataFrame, row: Column, id_col: str, text_col: str) -> DataF
     first = docs.select(
         row.alias("row"), F.col(id_col).alias("id"), words_of(text).alias("words"),
         lines.alias("lines"),
-        F.char_length(F.translate(text, " \t\n\x0b\f\r", "")).cast("long").alias("word_chars"),
-        _count_of(text, SYMBOLS).cast("long").alias("n_symbols"),
-        _count_of(text, "!").cast("long").alias("n_exclamations"))
+        F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"),
+        F.regexp_count(text, F.lit("!")).cast("long").alias("n_exclamations"))
     # A word belongs to a repeated passage if one of the three-word windows
     # around it occurs again. Hashes of windows settle the common case, no
     # repetition, exactly: equal windows have equal hashes.
@@ -86,11 +83,12 @@ def _measures(docs: DataFrame, row: Column, id_col: str, text_col: str) -> DataF
             (seen["n"] + at + 3 - F.greatest(at, seen["end"])).alias("n"), (at + 3).alias("end")),
         lambda seen: seen["n"])
     return third.select(
-        "row", "id", F.size("words").cast("long").alias("n_words"), "word_chars", "n_symbols",
+        "row", "id", F.size("words").cast("long").alias("n_words"),
+        F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"), "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
         F.size("lines").cast("long").alias("n_lines"), "n_exclamations",
-        F.size(F.filter("words", lambda w: lower_ascii(w).isin(STOP_WORDS)))
+        F.size(F.filter("words", lambda w: w.isin(_STOP_FORMS)))
         .cast("long").alias("n_stop_words"))
 
 

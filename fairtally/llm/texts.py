@@ -42,8 +42,12 @@ class Remembered(dict):
 
 
 def lower_ascii(text: Column) -> Column:
-    """Lower-case A-Z and leave every other character as it is."""
-    return F.translate(text, _UPPER, _LOWER)
+    """Lower-case A-Z and leave every other character as it is.
+
+    Most texts are plain ASCII, where ``lower`` does the same many times faster.
+    """
+    plain = F.octet_length(text) == F.char_length(text)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
 
 
 def words_of(text: Column) -> Column:
