@@ -16,6 +16,7 @@ hash, a few hundredths of all words.
 from __future__ import annotations
 
 import os
+import struct
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -38,7 +39,7 @@ BATCH, RATE = 4096, 0.5
 
 END = b"\n"  # ends every text; no word holds white space
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_ENTRY = np.dtype([("at", "<i4"), ("hash", "<u8")])
+_ENTRY, _PACKED = np.dtype([("at", "<i4"), ("hash", "<u8")]), struct.Struct("<iQ")
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,7 @@ class LanguageModel:
 def _entries(places: dict[int, int]) -> Remembered:
     def entry(word: bytes) -> bytes:
         key = xxhash.xxh3_64_intdigest(word)
-        return np.array([(places.get(key, -1), key)], _ENTRY).tobytes()
+        return _PACKED.pack(places.get(key, -1), key)
     return Remembered(entry)
 
 
@@ -175,8 +176,10 @@ def _gradient_round(texts: DataFrame, model: LanguageModel) -> np.ndarray:
                 step = -np.exp(_class_logs(now, weights))
                 step[np.arange(len(wanted)), wanted] += 1
                 for kind in now:
-                    order = np.argsort(kind)
-                    rows, first, n = np.unique(kind[order], return_index=True, return_counts=True)
+                    order = np.argsort(kind.astype(np.int16), kind="stable")  # a linear sort
+                    kind = kind[order]
+                    first = np.flatnonzero(np.diff(kind, prepend=-1))
+                    rows, n = kind[first], np.diff(first, append=len(kind))
                     met[rows] += n
                     # Steps shrink with the number of times a feature was met.
                     rate = RATE / np.sqrt(met[rows] * n)
