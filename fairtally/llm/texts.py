@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from types import MappingProxyType
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,25 @@ class Remembered(dict):
         return value
 
 
+class Learned(dict):
+    """Values of words, found for many new words at once.
+
+    ``learn`` takes the words of some texts and calls ``function`` on those not
+    seen yet. All is forgotten when more than ``limit`` words are held.
+    """
+
+    def __init__(self, function: Callable[[list[str]], list], limit: int = 400_000):
+        super().__init__()
+        self.function, self.limit = function, limit
+
+    def learn(self, texts: list[list[str]], known: dict = MappingProxyType({})) -> None:
+        if len(self) > self.limit:
+            self.clear()
+        new = list(set().union(*texts).difference(self.keys()).difference(known.keys()))
+        if new:
+            self.update(zip(new, self.function(new), strict=True))
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z and leave every other character as it is.
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fairtally.llm.texts import Remembered, nested_rows, slices
+from fairtally.llm.texts import Learned, nested_rows, slices
 from fairtally.llm.token_counts import tokenizer
 
 # A word with the white space before it: byte-level patterns never join two.
@@ -42,20 +42,22 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int,
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, place = tokenizer(model.value), 0
-        whole = lambda x: np.array(own.encode(x, add_special_tokens=False).ids, np.int32).tobytes()
-        units, end = Remembered(whole), np.int32(end_id).tobytes()
+        encode = lambda texts: [np.array(x.ids, np.int32).tobytes()
+                                for x in own.encode_batch_fast(texts, add_special_tokens=False)]
+        units, end = Learned(encode), np.int32(end_id).tobytes()
 
-        def encode(text: str | None) -> np.ndarray:
+        def split(text: str | None) -> list[str]:
+            """Pieces that can be encoded one by one."""
             if not text:
-                ids = b""
-            elif not by_unit or _UNSURE.search(text) or any(map(text.__contains__, special)):
-                ids = whole(text)
-            else:
-                ids = b"".join(map(units.__getitem__, _UNITS.findall(text)))
-            return np.frombuffer(ids + end, np.int32)
+                return []
+            whole = not by_unit or _UNSURE.search(text) or any(map(text.__contains__, special))
+            return [text] if whole else _UNITS.findall(text)
 
         for batch in slices(batches):
-            rows = [encode(text) for text in batch.column("text").to_pylist()]
+            texts = [split(text) for text in batch.column("text").to_pylist()]
+            units.learn(texts)
+            rows = [np.frombuffer(b"".join(map(units.__getitem__, text)) + end, np.int32)
+                    for text in texts]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(np.arange(place, place + len(rows))),
                  nested_rows(rows, pa.int32())], ["doc_id", "place", "ids"])
