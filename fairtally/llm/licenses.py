@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 LEAST_DICE = 0.8
 
-_WHOLE = Window.partitionBy("id", "text_key")
-
 # Notices as projects write them, by SPDX identifier.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -113,7 +111,7 @@ def _by_document(shared: DataFrame, id_col: str, least: float) -> DataFrame:
     """From shared bigrams per passage and template to one row per document."""
     itself = F.col("template") < 0
     # Equal rows of a document count every bigram as often as the row occurs.
-    copies = F.max(F.when(itself, F.col("common"))).over(_WHOLE)
+    copies = F.max(F.when(itself, F.col("common"))).over(Window.partitionBy("id", "text_key"))
     dice = 2 * F.col("common") / F.col("copies") / (F.col("n") + F.col("size"))
     best = (shared.withColumn("copies", copies)
             .withColumn("dice", F.when(~itself, dice))

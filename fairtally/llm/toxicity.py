@@ -29,7 +29,7 @@ LABELLED_DOCUMENTS = 20_000
 
 # Weight of the prior as a share of the documents learned from, and the least
 # log-odds and z-score of a lexicon entry.
-PRIOR, LEAST_ODDS, LEAST_Z = 0.03, 4.0, 3.0
+PRIOR, LEAST_ODDS, LEAST_Z = 0.02, 4.0, 2.5
 
 # What every other word takes off the score of a passage.
 NEUTRAL = -0.1
@@ -59,6 +59,8 @@ def segments(scores: np.ndarray, gap: float = NEUTRAL) -> list[tuple[int, int, f
         before = lost + gap * (at - seen)
         after = before + float(scores[at])
         lost, seen = after, at + 1
+        if after <= before:
+            continue
         new = [int(at), int(at) + 1, before, after]
         held = len(out)
         while True:
