@@ -29,6 +29,13 @@ def _small_star(links: DataFrame) -> DataFrame:
             .where("u != v").distinct())
 
 
+def _is_settled(links: DataFrame) -> bool:
+    """Whether every node has one link, to a node that has none of its own."""
+    ends = (links.select("u", F.lit(1).alias("own"))
+            .unionByName(links.select(F.col("v").alias("u"), F.lit(0).alias("own")).distinct()))
+    return not ends.groupBy("u").agg(F.count("*").alias("n")).where("n > 1").limit(1).count()
+
+
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """``node`` and ``component``, the smallest node it can reach.
 
@@ -41,11 +48,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     low, high = F.least(left, right), F.greatest(left, right)
     now = materialize(links.where(F.col(left) != F.col(right))
                       .select(high.alias("u"), low.alias("v")).distinct(), "links")
-    seen = None
-    while True:
-        mark = now.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("x")).first()
-        if mark == seen or not mark["n"]:
-            return now.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
-                now.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
-        seen = mark
+    while not _is_settled(now):
         now = materialize(_small_star(_large_star(now)), "links")
+    return now.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        now.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())

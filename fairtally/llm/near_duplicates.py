@@ -194,15 +194,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id",
     stars = materialize(compare.estimated(
         members.select(F.col("set_key").alias("a"), F.col("pivot").alias("b")).distinct()), "stars")
     likely = stars.where(F.col("similarity") >= PERCENT / 100 - MARGIN)
-    best = likely.groupBy("a").agg(F.max_by("b", F.struct("similarity", "b")).alias("b"))
-    links = materialize(compare.confirmed(best), "confirmed")
-    groups = connected_components(links, "a", "b")
-
-    # Other pivots matter only where they join what is still apart.
-    apart = materialize(_across(likely.join(best, ["a", "b"], "left_anti"), groups).select("a", "b"),
-                        "apart")
-    links = materialize(links.unionByName(compare.confirmed(apart)), "confirmed")
-    groups = connected_components(links, "a", "b")
+    links = materialize(compare.confirmed(likely), "confirmed")
+    groups = materialize(connected_components(links, "a", "b"), "groups")
 
     # What one band still holds in different groups is compared pair by pair.
     named = F.coalesce("component", "set_key").alias("component")
@@ -223,8 +216,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id",
              .distinct())
     pairs = materialize(compare.estimated(pairs)
                         .where(F.col("similarity") >= PERCENT / 100 - MARGIN).select("a", "b"), "pairs")
-    links = links.unionByName(compare.confirmed(pairs))
-    groups = connected_components(links, "a", "b")
+    joined = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    groups = connected_components(joined.unionByName(compare.confirmed(pairs)), "a", "b")
 
     rows = (table.join(groups, table["set_key"] == groups["node"], "left")
             .select("id", "text_key", "n_shingles", F.when(
@@ -236,13 +229,6 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id",
             .withColumn("kept", F.col("id").eqNullSafe(F.col("component_id"))))
 
 
-def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose ends lie in different groups."""
-    of = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
-    return (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
-            .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")))
-
-
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of every near-duplicate group, with all its columns."""
     groups = near_duplicate_groups(docs, id_col, text_col).where("not kept").select("id", "text_key")
