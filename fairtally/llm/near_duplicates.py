@@ -20,6 +20,7 @@ about five times in a million.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairtally.llm.components import connected_components
-from fairtally.llm.texts import Remembered, nested_rows, slices
+from fairtally.llm.texts import nested_rows, slices
 from fairtally.session import materialize
 
 SHINGLE = 5
@@ -36,6 +37,9 @@ REGISTERS = 128
 MANTISSA_BITS = 10
 BAND = 4  # registers of 16 bits that fill one 64-bit key
 
+# Bytes of text hashed in one step; small arrays stay in the processor's cache.
+BYTES_AT_ONCE = 1 << 16
+
 # Two sets are linked when 100 * intersection >= PERCENT * union.
 PERCENT = 75
 
@@ -48,6 +52,7 @@ MARGIN = 0.15
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                      0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
+_IS_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _EDGES = np.arange(REGISTERS, dtype=np.uint64) << np.uint64(64 - 7)
 
 
@@ -63,25 +68,49 @@ _STAND_INS = np.argsort(_mixed(np.arange(1, REGISTERS * REGISTERS + 1, dtype=np.
                         .reshape(REGISTERS, REGISTERS), axis=1)
 
 
-def word_hashes() -> Remembered:
-    return Remembered(xxhash.xxh3_64_intdigest)
-
+def _hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of ``text`` starts, and its 64-bit hash.
 
-def shingle_set(text: str | None, hashes: Remembered) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the shingles of a text.
+    A hash is the sum of one mixed value per byte and place in the word.
+    """
+    symbols = np.frombuffer(text, np.uint8)
+    edges = np.flatnonzero(np.diff(_IS_BLANK[symbols], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    hashes = np.empty(len(starts), np.uint64)
+    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(text), BYTES_AT_ONCE)), len(starts)))
+    for low, high in pairwise(cuts):
+        part = symbols[starts[low]:ends[high - 1]]
+        first = starts[low:high] - starts[low]
+        place = np.arange(len(part)) - np.repeat(first, np.diff(first, append=len(part)))
+        values = _mixed(place.astype(np.uint64) * np.uint64(256) + part + np.uint64(1))
+        values[_IS_BLANK[part]] = 0
+        hashes[low:high] = np.add.reduceat(values, first)
+    return starts, _mixed(hashes)
+
+
+def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
+    """For each text the sorted distinct 64-bit hashes of its shingles.
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased. A
     text of fewer than five words is one shingle, an empty one has none.
     """
-    words = text.encode().lower().split() if text else []
-    if not words:
-        return np.empty(0, np.uint64)
-    ids = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    width = min(SHINGLE, len(words))
-    total = np.full(len(words) - width + 1, width, np.uint64)
-    for j in range(width):
-        total += _mixed(ids[j:len(ids) - width + 1 + j] + _FACTORS[j]) * _FACTORS[j]
-    return np.unique(_mixed(total))
+    rows = [text.encode() if text else b"" for text in texts]
+    starts, words = _hashed_words(b"\n".join(rows).lower())
+    row_starts = np.cumsum([0, *[len(row) + 1 for row in rows]])
+    shingles = np.zeros(max(len(words) - SHINGLE + 1, 0), np.uint64)
+    for j in range(SHINGLE):
+        shingles += words[j:len(shingles) + j] * _FACTORS[j]
+    shingles = _mixed(shingles)
+    sets = []
+    for low, high in pairwise(np.searchsorted(starts, row_starts)):
+        if high - low >= SHINGLE:
+            # np.unique takes several times as long as a sort.
+            ordered = np.sort(shingles[low:high - SHINGLE + 1])
+            sets.append(ordered[np.append(True, ordered[1:] != ordered[:-1])])
+        else:
+            whole = words[low:high] * _FACTORS[:high - low]
+            sets.append(_mixed(whole.sum(keepdims=True)) if len(whole) else whole)
+    return sets
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
@@ -100,11 +129,9 @@ def registers(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = word_hashes()
     for batch in slices(batches):
         sizes, keys, rows = [], [], []
-        for text in batch.column("text").to_pylist():
-            shingles = shingle_set(text, hashes)
+        for shingles in shingle_sets(batch.column("text").to_pylist()):
             sizes.append(len(shingles))
             keys.append(np.int64(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes()))))
             rows.append(registers(shingles).view(np.int16) if len(shingles) else np.empty(0, np.int16))
@@ -115,9 +142,8 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _shingle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = word_hashes()
     for batch in slices(batches):
-        rows = [shingle_set(text, hashes).view(np.int64) for text in batch.column("text").to_pylist()]
+        rows = [shingles.view(np.int64) for shingles in shingle_sets(batch.column("text").to_pylist())]
         yield pa.RecordBatch.from_arrays(
             [batch.column("set_key"), nested_rows(rows, pa.int64())], ["set_key", "shingles"])
 

@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairtally.llm.near_duplicates import shingle_set, word_hashes
+from fairtally.llm.near_duplicates import shingle_sets
 from fairtally.llm.texts import Remembered, slices
 
 # Labelled documents of either kind that the model learns from, at most.
@@ -107,9 +107,8 @@ def _scanner(lexicon: dict[str, float]):
 
 def _family_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add ``family``, the smallest shingle of a text, which most near copies share."""
-    hashes = word_hashes()
     for batch in slices(batches):
-        sets = [shingle_set(text, hashes) for text in batch.column("text").to_pylist()]
+        sets = shingle_sets(batch.column("text").to_pylist())
         smallest = [int(x[0].astype(np.int64)) if len(x) else 0 for x in sets]
         yield batch.append_column("family", pa.array(smallest, pa.int64()))
 
