@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +66,22 @@ def test_near_duplicates_equal_all_pairs(spark, small, odd_docs):
     assert found == {i: (root(i), len(sets[i])) for i in ids}
 
 
+def test_shingle_sets_equal_sets_of_words(monkeypatch):
+    texts = [None, "", " \n", "a", "A", "a b", "b a", "a b c d e", "A b  c\nd e", " a b c d e f ",
+             "a b c d e a b c d e a", "\x00", "\x00\x00", "é É", "a\xa0b", "x" * 200_000 + " y z"]
+
+    def plain(text):
+        words = (text or "").encode().lower().split()
+        return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))} - {()}
+
+    sets = near_duplicates.shingle_sets(texts)
+    assert [len(x) for x in sets] == [len(plain(text)) for text in texts]
+    for a, x in zip(texts, sets, strict=True):
+        assert [bool(np.array_equal(x, y)) for y in sets] == [plain(a) == plain(b) for b in texts]
+    monkeypatch.setattr(near_duplicates, "BYTES_AT_ONCE", 7)
+    assert all(map(np.array_equal, sets, near_duplicates.shingle_sets(texts)))
+
+
 def test_near_duplicates_of_odd_tables(odd_docs, no_docs):
     rows = near_duplicates.near_duplicate_groups(odd_docs).collect()
     assert len(rows) == odd_docs.count()
