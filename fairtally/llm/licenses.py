@@ -1,21 +1,29 @@
 """Licence notices in documents, by Dice similarity over word bigrams.
 
-Every line of a text, and the text as a whole, is compared with the templates:
-twice the shared bigrams over the bigrams of both. A passage can only reach the
-threshold if it is neither much shorter nor much longer than a template, so
-most lines are dropped by their size, and the bigrams of the others look up the
-templates through a broadcast join. Templates are few and fixed in number.
+Passages of a text, wherever they begin and across line breaks, are compared
+with short notices and with full licence texts: twice the shared bigrams over
+the bigrams of both. A passage can only reach the threshold if it is neither
+much shorter nor much longer than the template, so each template has its own
+range of lengths. A template is tried only on texts that hold enough of its
+bigrams. All of it happens within a row, without a shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 LEAST_DICE = 0.8
 
+# Passages begin and end at every word; for long templates, at so many steps of
+# their length. What a step may add to a passage is not held against it.
+STEPS = 64
+
 # Notices as projects write them, by SPDX identifier.
-TEMPLATES = (
+NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "This project is licensed under the terms of the MIT license."),
@@ -39,6 +47,11 @@ TEMPLATES = (
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0 Universal."),
 )
 
+# Full texts, in files named by SPDX identifier.
+FULL_TEXTS = tuple((path.stem, path.read_text("utf-8"))
+                   for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt")))
+TEMPLATES = NOTICES + FULL_TEXTS
+
 
 def _normal_words(text: Column) -> Column:
     """Lower-case words of letters, digits and inner points, as in "2.0"."""
@@ -46,83 +59,92 @@ def _normal_words(text: Column) -> Column:
         F.split(F.regexp_replace(F.lower(text), "\\.(?![0-9])", " "), "[^\\p{L}\\p{N}.]+"), "")
 
 
-def _bigrams(words: str) -> Column:
-    """Distinct hashes of neighbouring words."""
-    return F.array_distinct(F.slice(
-        F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1))),
-        1, F.greatest(F.size(words) - 1, F.lit(0))))
+def _once(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function(value)``, with the value computed a single time."""
+    return F.get(F.transform(F.array(value), function), F.lit(0))
+
+
+def _bigrams(words: Column) -> Column:
+    """Hashes of neighbouring words, in their order."""
+    return _once(words, lambda all_words: F.slice(
+        F.transform(all_words, lambda w, i: F.xxhash64(w, F.get(all_words, i + 1))),
+        F.lit(1), F.greatest(F.size(all_words) - 1, F.lit(0))))
+
+
+def _templates(docs: DataFrame, templates: tuple[tuple[str, str], ...]) -> list[Row]:
+    return (docs.sparkSession.createDataFrame(list(templates), "license string, notice string")
+            .select("license", _bigrams(_normal_words(F.col("notice"))).alias("bigrams"))
+            .select("license", F.array_distinct("bigrams").alias("bigrams"), F.size("bigrams").alias("length"))
+            .where("length > 0").collect())
+
+
+def _as_column(template: Row, least: float) -> Column:
+    """A constant with the template's bigrams and the bounds of its passages."""
+    size, step = len(template["bigrams"]), max(1, template["length"] // STEPS)
+    share = least / (2 - least)  # of the smaller set in the larger, at the threshold
+    bounds = {"size": size, "step": step, "need": int(-(-size * share // 1)),
+              "shortest": max(1, int(template["length"] * share)),
+              "longest": int(template["length"] / share) + 2 * step}
+    hashes = F.split(F.lit(",".join(map(str, template["bigrams"]))), ",").cast("array<bigint>")
+    return F.struct(F.lit(template["license"]).alias("license"), hashes.alias("bigrams"),
+                    *[F.lit(value).alias(name) for name, value in bounds.items()])
+
+
+def _matches(bigrams: Column, template: Column, least: float) -> Column:
+    """Passages similar to a template; those with most shared bigrams sort first."""
+    spare = template["step"] - 1  # by which a passage may be too long at either end
+
+    def compared(start: Column, length: Column) -> Column:
+        def match(passage: Column) -> Column:
+            def rated(common: Column) -> Column:
+                own = F.greatest(F.size(passage) - 2 * spare, common)
+                return F.struct((-common).alias("order"), (-2 * common / (own + template["size"])).alias("dice"),
+                                (start + spare).alias("start"), (start + length - spare).alias("end"),
+                                template["license"].alias("license"))
+            return _once(F.size(F.array_intersect(passage, template["bigrams"])), rated)
+        return _once(F.array_distinct(F.slice(bigrams, start, length)), match)
+
+    starts = F.filter(F.sequence(F.lit(1), F.size(bigrams), template["step"]), lambda i: (
+        template["step"] > 1) | F.array_contains(template["bigrams"], F.get(bigrams, i - 1)))
+    lengths = F.sequence(template["shortest"], template["longest"], template["step"])
+    return F.flatten(F.transform(starts, lambda start: F.filter(
+        F.transform(lengths, lambda length: compared(start, length)), lambda m: m["dice"] <= -least)))
 
 
-def _templates(docs: DataFrame, templates: tuple[tuple[str, str], ...]) -> DataFrame:
-    rows = [(i, name, text) for i, (name, text) in enumerate(templates)]
-    return (docs.sparkSession.createDataFrame(rows, "template int, license string, notice string")
-            .withColumn("words", _normal_words(F.col("notice")))
-            .select("template", "license", _bigrams("words").alias("bigrams"))
-            .withColumn("size", F.size("bigrams")))
+def _apart(matches: Column) -> Column:
+    """The best of every set of overlapping passages."""
+    def add(chosen: Column, new: Column) -> Column:
+        taken = F.exists(chosen, lambda old: (new["start"] < old["end"]) & (old["start"] < new["end"]))
+        return F.when(taken, chosen).otherwise(F.concat(chosen, F.array(new)))
+    return _once(F.sort_array(matches), lambda m: F.aggregate(m, F.slice(m, 1, 0), add))
 
 
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     templates: tuple[tuple[str, str], ...] = TEMPLATES,
                     least: float = LEAST_DICE) -> DataFrame:
-    """One row per document with its licences.
+    """One row per row of ``docs`` with its licences.
 
     Returns the id, ``n_notices`` (passages that match a template),
     ``licenses`` (their identifiers, sorted) and ``dice`` (the best match, 0
-    without one). A passage that matches several templates takes the best, or
-    the first identifier among equals. A null text has no notice. Equal rows
-    of one id each get their row.
+    without one). Where passages overlap, the one that shares most bigrams
+    with its template counts. A null text has no notice.
     """
     known = _templates(docs, templates)
-    low, high = known.agg(F.min("size"), F.max("size")).first()
-    # Dice is at most 2 * smaller / (smaller + larger).
-    low, high = low * least / (2 - least), high * (2 - least) / least
-
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    # Words take two characters or more with what separates them, on average far
-    # more: longer passages are dropped before they are split.
-    lines = F.split(text, "\n")
-    passages = F.when(F.size(lines) > 1, F.concat(lines, F.array(text))).otherwise(lines)
-    blanks = lambda x: F.size(F.split(x, " "))
-    likely = F.filter(passages, lambda x: (F.octet_length(x) < 4096) & (blanks(x) >= low)
-                      & (blanks(x) <= 4 * high))
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"),
-                       F.concat(F.array(F.lit("")), likely).alias("passages"))
-    # The first passage, an empty one, stands for the document itself.
-    split = (rows.select("id", "text_key", F.posexplode_outer("passages").alias("at", "passage"))
-             .withColumn("words", _normal_words(F.col("passage")))
-             .withColumn("bigrams", _bigrams("words"))
-             .select("id", "text_key", "at", F.size("bigrams").alias("n"),
-                     F.when(F.col("at") == 0, F.array(F.lit(0).cast("long")))
-                     .when(F.size("bigrams").between(low, high), F.col("bigrams"))
-                     .otherwise(F.array(F.lit(None).cast("long"))).alias("bigrams"))
-             .select("id", "text_key", "at", "n", F.explode_outer("bigrams").alias("bigram")))
-    wanted = (known.select("template", "license", "size", F.explode("bigrams").alias("bigram"))
-              .unionByName(docs.sparkSession.range(1).select(
-                  F.lit(-1).alias("template"), F.lit("").alias("license"), F.lit(0).alias("size"),
-                  F.lit(0).cast("long").alias("bigram"))))
-    shared = (split.join(F.broadcast(wanted), "bigram")
-              .where((F.col("template") < 0) == (F.col("at") == 0))
-              .groupBy("id", "text_key", "at", "n", "template", "license", "size")
-              .agg(F.count("*").alias("common")))
-    return _by_document(shared, id_col, least)
-
-
-def _by_document(shared: DataFrame, id_col: str, least: float) -> DataFrame:
-    """From shared bigrams per passage and template to one row per document."""
-    itself = F.col("template") < 0
-    # Equal rows of a document count every bigram as often as the row occurs.
-    copies = F.max(F.when(itself, F.col("common"))).over(Window.partitionBy("id", "text_key"))
-    dice = 2 * F.col("common") / F.col("copies") / (F.col("n") + F.col("size"))
-    best = (shared.withColumn("copies", copies)
-            .withColumn("dice", F.when(~itself, dice))
-            .where(itself | (F.col("dice") >= least))
-            .groupBy("id", "text_key", "at", "copies")
-            .agg(F.max("dice").alias("dice"),
-                 F.min_by("license", F.struct(-F.col("dice"), "license")).alias("license")))
-    matched = F.col("at") > 0
-    return (best.groupBy("id", "text_key", "copies")
-            .agg(F.count(F.when(matched, 1)).alias("n_notices"),
-                 F.array_sort(F.collect_set(F.when(matched, F.col("license")))).alias("licenses"),
-                 F.coalesce(F.max("dice"), F.lit(0.0)).alias("dice"))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-            .select(F.col("id").alias(id_col), "n_notices", "licenses", "dice"))
+    constants = F.array(*[_as_column(template, least) for template in known])
+    hashes = sorted({bigram for template in known for bigram in template["bigrams"]})
+
+    def found(bigrams: Column) -> Column:
+        def possible(shared: Column) -> Column:
+            return F.filter(constants, lambda t: (F.size(shared) >= t["need"]) & (
+                F.size(F.array_intersect(t["bigrams"], shared)) >= t["need"]))
+        tried = _once(F.array_distinct(F.filter(bigrams, lambda x: x.isin(hashes))), possible)
+        return _apart(F.flatten(F.transform(tried, lambda t: _matches(bigrams, t, least))))
+
+    def summary(notices: Column) -> Column:
+        return F.struct(F.size(notices).cast("long").alias("n_notices"),
+                        F.array_sort(F.array_distinct(notices["license"])).alias("licenses"),
+                        F.coalesce(-F.array_min(notices["dice"]), F.lit(0.0)).alias("dice"))
+
+    bigrams = _bigrams(_normal_words(F.coalesce(F.col(text_col), F.lit(""))))
+    rows = docs.select(F.col(id_col), _once(_once(bigrams, found), summary).alias("found"))
+    return rows.select(F.col(id_col), "found.n_notices", "found.licenses", "found.dice")

@@ -144,6 +144,19 @@ def test_licence_notices(spark, odd_docs):
     assert licenses.license_notices(odd_docs).where("n_notices = 0").count() == odd_docs.count()
 
 
+def test_licences_inside_longer_texts(spark):
+    full = dict(licenses.FULL_TEXTS)
+    story = " ".join(f"part {i} of a story" for i in range(300))
+    docs = spark.createDataFrame([
+        (1, "It is small. Released under the MIT License. It has no tests."),
+        (2, f"{story} Licensed under the\nApache License,\n  Version 2.0. {story}"),
+        (3, full["MIT"]), (4, f"{story}\n{full['GPL-3.0']}\n{story}"), (5, full["Apache-2.0"]),
+        (6, story), (7, "Released under the MIT License. " * 2)], "doc_id long, text string")
+    found = {r.doc_id: (r.n_notices, r.licenses) for r in licenses.license_notices(docs).collect()}
+    assert found == {1: (1, ["MIT"]), 2: (1, ["Apache-2.0"]), 3: (1, ["MIT"]), 4: (1, ["GPL-3.0"]),
+                     5: (1, ["Apache-2.0"]), 6: (0, []), 7: (2, ["MIT"])}
+
+
 def test_resampling_prefers_good_documents(spark, small, odd_docs, no_docs):
     docs, labels = _documents(spark, small), spark.read.parquet(f"{small}/labels.parquet")
     good = labels.where("quality = 1").select("doc_id")
