@@ -47,8 +47,8 @@ PERCENT = 75
 # of cases, times one in 2**MANTISSA_BITS.
 CHANCE = 0.17 / 2**MANTISSA_BITS
 
-# An estimate this far from the truth is four standard deviations off.
-MARGIN = 0.15
+# An estimate this far from the truth is over five standard deviations off.
+MARGIN = 0.22
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                      0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)

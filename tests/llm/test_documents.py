@@ -82,6 +82,14 @@ def test_shingle_sets_equal_sets_of_words(monkeypatch):
     assert all(map(np.array_equal, sets, near_duplicates.shingle_sets(texts)))
 
 
+def test_similar_texts_with_a_low_estimate_are_linked(spark):
+    # At a similarity of 0.75, these two agree in 55 percent of their registers.
+    words = [f"w35262x{i}" for i in range(20)]
+    docs = spark.createDataFrame([(1, " ".join(words[:18])), (2, " ".join(words[:16] + words[18:]))],
+                                 "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates.near_duplicate_groups(docs).collect()} == {1}
+
+
 def test_near_duplicates_of_odd_tables(odd_docs, no_docs):
     rows = near_duplicates.near_duplicate_groups(odd_docs).collect()
     assert len(rows) == odd_docs.count()
