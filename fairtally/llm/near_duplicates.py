@@ -194,16 +194,10 @@ class _Comparison:
         return both.where(100 * common >= PERCENT * union).select("a", "b").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id",
-                          text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs`` with its near-duplicate group.
+def _components(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Per row ``id``, ``text_key``, ``n_shingles`` and ``component``.
 
-    Returns ``id``, ``text_key``, ``n_shingles``, ``component_id`` (the
-    smallest id of the group, the row's own included) and ``kept`` (that row
-    stays when one document per group is wanted). Texts without words are
-    linked with nothing. Rows with one id and equal texts are one document
-    and share a verdict. A row without an id is dropped in favour of any row
-    with an id in its group, and kept otherwise.
+    The component names the row's group; it is null for a text without words.
     """
     table = materialize(sketches(docs, id_col, text_col), "sketches")
     compare = _Comparison(docs, table, id_col, text_col)
@@ -245,9 +239,22 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id",
     joined = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
     groups = connected_components(joined.unionByName(compare.confirmed(pairs)), "a", "b")
 
-    rows = (table.join(groups, table["set_key"] == groups["node"], "left")
+    return (table.join(groups, table["set_key"] == groups["node"], "left")
             .select("id", "text_key", "n_shingles", F.when(
                 F.col("n_shingles") > 0, F.coalesce("component", "set_key")).alias("component")))
+
+
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id",
+                          text_col: str = "text") -> DataFrame:
+    """One row per row of ``docs`` with its near-duplicate group.
+
+    Returns ``id``, ``text_key``, ``n_shingles``, ``component_id`` (the
+    smallest id of the group, the row's own included) and ``kept`` (the row has
+    that id). Texts without words are linked with nothing. Rows with one id and
+    equal texts are one document and share a verdict. A row without an id is
+    not kept when any row of its group has an id, and kept otherwise.
+    """
+    rows = _components(docs, id_col, text_col)
     smallest = rows.where("component is not null").groupBy("component").agg(F.min("id").alias("smallest"))
     component_id = F.when(F.col("component").isNull(), F.col("id")).otherwise(F.col("smallest"))
     return (rows.join(smallest, "component", "left")
@@ -256,9 +263,23 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id",
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of every near-duplicate group, with all its columns."""
-    groups = near_duplicate_groups(docs, id_col, text_col).where("not kept").select("id", "text_key")
+    """One row of every near-duplicate group, with all its columns.
+
+    The row with the smallest id stays, one without an id only if no other has
+    one; among equal ids the hash of the text decides. Texts without words are
+    linked with nothing, but of rows with one id (or none) and equal texts a
+    single one stays there too.
+    """
+    documents = materialize(_components(docs, id_col, text_col).groupBy("component", "id", "text_key")
+                            .agg(F.count("*").alias("copies")), "documents")
+    order = F.struct(F.col("id").isNull().alias("without"), "id", "text_key")
+    first = (documents.where("component is not null").groupBy("component")
+             .agg(F.min(order).alias("first")))
+    dropped = (documents.join(first, "component").where(order != F.col("first"))
+               .select("id", "text_key"))
     row = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"),
                       F.col(id_col).alias("row_id"), F.xxhash64(text_col).alias("row_key"))
+    if not documents.where("copies > 1").isEmpty():  # else the texts need not be shuffled for it
+        row = row.dropDuplicates(["row_id", "row_key"])
     same = F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_key") == F.col("text_key"))
-    return row.join(groups, same, "left_anti").select("row.*")
+    return row.join(dropped, same, "left_anti").select("row.*")

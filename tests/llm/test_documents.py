@@ -98,6 +98,17 @@ def test_near_duplicates_of_odd_tables(odd_docs, no_docs):
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_one_row_of_every_group_stays(spark):
+    a, b, c = (" ".join(f"{word}{i}" for i in range(40)) for word in "abc")
+    docs = spark.createDataFrame(
+        [(1, a, 0), (1, a, 0), (1, a + " end", 0), (2, a, 0), (None, a, 0), (None, b, 1), (None, b, 1),
+         (None, b + " end", 1), (3, c, 2), (None, c, 2), (4, "", 3), (4, "", 3), (5, "", 4), (6, None, 5)],
+        "doc_id long, text string, k int")
+    left = near_duplicates.drop_near_duplicates(docs).collect()
+    assert sorted(r.k for r in left) == [0, 1, 2, 3, 4, 5]
+    assert {r.k: r.doc_id for r in left} == {0: 1, 1: None, 2: 3, 3: 4, 4: 5, 5: 6}
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (99, 100), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links, "a", "b").collect()}
