@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairtally.llm.bpe import encoding_digests
+from fairtally.llm.centroids import cluster_vectors
 from fairtally.llm.decontamination import contamination_report
 from fairtally.llm.language_model import score_texts
 from fairtally.llm.licenses import license_notices
 from fairtally.llm.near_duplicates import near_duplicate_groups
 from fairtally.llm.quality_classifier import resample
 from fairtally.llm.quality_rules import quality_measures
+from fairtally.llm.repeated_passages import remove_repeats
 from fairtally.llm.token_counts import count_tokens
 from fairtally.llm.token_files import read_token_files, token_file_index, write_token_files
 from fairtally.llm.toxicity import fit, score_toxicity
@@ -98,3 +100,15 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     docs = table(spark, tables, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """The nearest of 40 centroids for every vector, after five rounds of moving them."""
+    rows = cluster_vectors(table(spark, tables, "embeddings"), clusters=40, rounds=5, salt="2:")
+    return rows.withColumnRenamed("id", "vec_id")
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without passages of 13 words that an earlier one holds."""
+    return remove_repeats(table(spark, tables, "documents")).select(
+        F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairtally.llm.components import connected_components
-from fairtally.llm.texts import nested_rows, slices
+from fairtally.llm.texts import hashed_words, mixed, nested_rows, slices
 from fairtally.session import materialize
 
 SHINGLE = 5
@@ -37,9 +37,6 @@ REGISTERS = 128
 MANTISSA_BITS = 10
 BAND = 4  # registers of 16 bits that fill one 64-bit key
 
-# Bytes of text hashed in one step; small arrays stay in the processor's cache.
-BYTES_AT_ONCE = 1 << 16
-
 # Two sets are linked when 100 * intersection >= PERCENT * union.
 PERCENT = 75
 
@@ -52,42 +49,14 @@ MARGIN = 0.22
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                      0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
-_IS_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _EDGES = np.arange(REGISTERS, dtype=np.uint64) << np.uint64(64 - 7)
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """Spread every input bit over the whole 64-bit value."""
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
-
-
 # For each bucket, the order in which other buckets stand in when it is empty.
-_STAND_INS = np.argsort(_mixed(np.arange(1, REGISTERS * REGISTERS + 1, dtype=np.uint64))
+_STAND_INS = np.argsort(mixed(np.arange(1, REGISTERS * REGISTERS + 1, dtype=np.uint64))
                         .reshape(REGISTERS, REGISTERS), axis=1)
 
 
-def _hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word of ``text`` starts, and its 64-bit hash.
-
-    A hash is the sum of one mixed value per byte and place in the word.
-    """
-    symbols = np.frombuffer(text, np.uint8)
-    edges = np.flatnonzero(np.diff(_IS_BLANK[symbols], prepend=True, append=True))
-    starts, ends = edges[::2], edges[1::2]
-    hashes = np.empty(len(starts), np.uint64)
-    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(text), BYTES_AT_ONCE)), len(starts)))
-    for low, high in pairwise(cuts):
-        part = symbols[starts[low]:ends[high - 1]]
-        first = starts[low:high] - starts[low]
-        place = np.arange(len(part)) - np.repeat(first, np.diff(first, append=len(part)))
-        values = _mixed(place.astype(np.uint64) * np.uint64(256) + part + np.uint64(1))
-        values[_IS_BLANK[part]] = 0
-        hashes[low:high] = np.add.reduceat(values, first)
-    return starts, _mixed(hashes)
-
-
 def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     """For each text the sorted distinct 64-bit hashes of its shingles.
 
@@ -95,12 +64,12 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     text of fewer than five words is one shingle, an empty one has none.
     """
     rows = [text.encode() if text else b"" for text in texts]
-    starts, words = _hashed_words(b"\n".join(rows).lower())
+    starts, words = hashed_words(b"\n".join(rows).lower())
     row_starts = np.cumsum([0, *[len(row) + 1 for row in rows]])
     shingles = np.zeros(max(len(words) - SHINGLE + 1, 0), np.uint64)
     for j in range(SHINGLE):
         shingles += words[j:len(shingles) + j] * _FACTORS[j]
-    shingles = _mixed(shingles)
+    shingles = mixed(shingles)
     sets = []
     for low, high in pairwise(np.searchsorted(starts, row_starts)):
         if high - low >= SHINGLE:
@@ -109,7 +78,7 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
             sets.append(ordered[np.append(True, ordered[1:] != ordered[:-1])])
         else:
             whole = words[low:high] * _FACTORS[:high - low]
-            sets.append(_mixed(whole.sum(keepdims=True)) if len(whole) else whole)
+            sets.append(mixed(whole.sum(keepdims=True)) if len(whole) else whole)
     return sets
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from types import MappingProxyType
 
 import numpy as np
@@ -17,6 +18,11 @@ ROWS_AT_ONCE = 256
 # ASCII white space, the separators of words in most operations.
 BLANKS = "[\\x20\\x09-\\x0D]+"
 
+# Bytes of text hashed in one step; small arrays stay in the processor's cache.
+BYTES_AT_ONCE = 1 << 16
+
+_IS_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -117,3 +123,30 @@ def unicode_words(text: str | None) -> list[str]:
     if _SEPARATORS_ONLY_IN_PYTHON.search(text):  # str.split would also cut at these four
         return _UNICODE_WORD.findall(text)
     return text.split()
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Spread every input bit over the whole 64-bit value."""
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
+
+
+def hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of ``text`` starts, and its 64-bit hash.
+
+    A hash is the sum of one mixed value per byte and place in the word.
+    """
+    symbols = np.frombuffer(text, np.uint8)
+    edges = np.flatnonzero(np.diff(_IS_BLANK[symbols], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    hashes = np.empty(len(starts), np.uint64)
+    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(text), BYTES_AT_ONCE)), len(starts)))
+    for low, high in pairwise(cuts):
+        part = symbols[starts[low]:ends[high - 1]]
+        first = starts[low:high] - starts[low]
+        place = np.arange(len(part)) - np.repeat(first, np.diff(first, append=len(part)))
+        values = mixed(place.astype(np.uint64) * np.uint64(256) + part + np.uint64(1))
+        values[_IS_BLANK[part]] = 0
+        hashes[low:high] = np.add.reduceat(values, first)
+    return starts, mixed(hashes)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fairtally.llm import decontamination, licenses, near_duplicates, quality_classifier, quality_rules
+from fairtally.llm import texts as helpers
 from fairtally.llm.components import connected_components
 from fairtally.llm.ranking import kth_largest
 
@@ -78,7 +79,7 @@ def test_shingle_sets_equal_sets_of_words(monkeypatch):
     assert [len(x) for x in sets] == [len(plain(text)) for text in texts]
     for a, x in zip(texts, sets, strict=True):
         assert [bool(np.array_equal(x, y)) for y in sets] == [plain(a) == plain(b) for b in texts]
-    monkeypatch.setattr(near_duplicates, "BYTES_AT_ONCE", 7)
+    monkeypatch.setattr(helpers, "BYTES_AT_ONCE", 7)
     assert all(map(np.array_equal, sets, near_duplicates.shingle_sets(texts)))
 
 
