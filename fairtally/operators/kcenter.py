@@ -1,32 +1,24 @@
 """Fair k-center building blocks: candidates, blocks, rounds, assignment, radius.
 
-Points of a run are the usable points of its set. Run parameters are
-collected to the driver (a size-checked, parameter-sized table) and shipped
-to executors as a broadcast, so the large point table is never shuffled on
-the set name, which has few distinct values.
+Points of a run are the usable points of its set. Runs, centers and everything
+else about them stay DataFrames: tables of parameter size are broadcast after a
+check of their size, so the large point table is not shuffled on the set name,
+which has few distinct values; larger ones are joined by shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fairtally.functions.distance import euclidean, nearest_of, prefix_minimum
 from fairtally.functions.hashing import h32
-from fairtally.operators.traversal import (
-    FAIR,
-    FREE,
-    Task,
-    center_arrays,
-    centers_frame,
-    farthest_first,
-    traverse_small_groups,
-)
+from fairtally.operators.common import parameter_table
+from fairtally.operators.traversal import FAIR, FREE, farthest_first, reduced_traversal
+from fairtally.session import materialize
 
 RUN_KEY = ["run_id"]
 BLOCK_KEY = ["run_id", "block"]
-KEY_TYPES = {"run_id": T.LongType(), "block": T.IntegerType()}
 
 
 def block_of(seed: Column, point_id: Column, blocks: Column) -> Column:
@@ -35,28 +27,12 @@ def block_of(seed: Column, point_id: Column, blocks: Column) -> Column:
     return F.pmod(h32(seed, key), blocks.cast("bigint")).cast("int")
 
 
-def runs_frame(spark: SparkSession, runs: list) -> DataFrame:
-    """Collected run rows as a small DataFrame to broadcast."""
-    schema = T.StructType([
-        T.StructField("run_id", T.LongType(), False),
-        T.StructField("dataset", T.StringType()),
-        T.StructField("k_a", T.IntegerType()),
-        T.StructField("k_b", T.IntegerType()),
-        T.StructField("blocks", T.IntegerType()),
-        T.StructField("seed", T.LongType()),
-        T.StructField("first_point_id", T.LongType()),
-    ])
-    rows = [(r["run_id"], r["dataset"], r["k_a"], r["k_b"], r["blocks"], r["seed"],
-             r["first_point_id"]) for r in runs]
-    return spark.createDataFrame(rows, schema)
-
-
-def run_points(points: DataFrame, runs: list) -> DataFrame:
-    """Each run's points: run_id, blocks, seed, point_id, coords, grp."""
-    spark = points.sparkSession
-    params = runs_frame(spark, runs).select("run_id", "dataset", "blocks", "seed")
-    return points.join(F.broadcast(params), "dataset").select(
-        "run_id", "blocks", "seed", "point_id", "coords", "grp")
+def run_points(points: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each run's points beside the parameters of the run."""
+    parameters = runs.select("run_id", "dataset", "blocks", "k_a", "k_b", "seed",
+                             F.col("first_point_id").alias("start_id"))
+    return points.join(parameters, "dataset").select(
+        "run_id", "blocks", "k_a", "k_b", "seed", "start_id", "point_id", "coords", "grp")
 
 
 def with_blocks(pts: DataFrame) -> DataFrame:
@@ -64,52 +40,39 @@ def with_blocks(pts: DataFrame) -> DataFrame:
     return pts.withColumn("block", block_of(F.col("seed"), F.col("point_id"), F.col("blocks")))
 
 
-def forced_traversal(points: DataFrame, runs: list, mode: str = FAIR) -> list[Task]:
-    """Traversal of each run's whole point set from its forced first point."""
-    tasks = [Task(key=(r["run_id"],), k_a=r["k_a"], k_b=r["k_b"], seed=r["seed"],
-                  start_id=r["first_point_id"]) for r in runs]
-    return farthest_first(run_points(points, runs), tasks, RUN_KEY, mode)
-
+def forced_traversal(points: DataFrame, runs: DataFrame, mode: str = FAIR) -> DataFrame:
+    """Centers of each run: a traversal of its whole point set from its forced first point."""
+    return farthest_first(run_points(points, runs), RUN_KEY, mode)
 
-def coreset(points: DataFrame, runs: list) -> list[Task]:
-    """Round one: a fair traversal inside every block with the full quotas."""
-    blocked = with_blocks(run_points(points, runs))
-    tasks = [Task(key=(r["run_id"], b), k_a=r["k_a"], k_b=r["k_b"], seed=r["seed"])
-             for r in runs for b in range(r["blocks"])]
-    return farthest_first(blocked, tasks, BLOCK_KEY, FAIR)
 
+def coreset(points: DataFrame, runs: DataFrame) -> DataFrame:
+    """Round one: the centers of a fair traversal inside every block with the full quotas."""
+    blocked = with_blocks(run_points(points, runs)).withColumn("start_id", F.lit(None).cast("bigint"))
+    return materialize(reduced_traversal(blocked, BLOCK_KEY), "block-centers")
 
-def union_of_coresets(spark: SparkSession, block_tasks: list[Task]) -> DataFrame:
-    """Round-one centers of all blocks as candidate points per run."""
-    cs = centers_frame(spark, block_tasks, BLOCK_KEY, KEY_TYPES)
-    return cs.select("run_id", "point_id", "coords", "grp")
 
+def two_round(points: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two-round method: (round-one centers of all blocks, final centers of all runs)."""
+    blocks = coreset(points, runs)
+    parameters = runs.select("run_id", "k_a", "k_b", "seed", F.lit(None).cast("bigint").alias("start_id"))
+    union = blocks.select("run_id", "point_id", "coords", "grp").join(parameters, "run_id")
+    return blocks, materialize(reduced_traversal(union, RUN_KEY), "final-centers")
 
-def two_round(points: DataFrame, runs: list) -> tuple[list[Task], list[Task]]:
-    """The two-round method: (round-one block tasks, final run tasks).
 
-    Round two sees at most blocks x (k_a + k_b) points per run, a size fixed
-    by the run's parameters, so each run's union is traversed whole in one
-    grouped task instead of one distributed step per center.
-    """
-    spark = points.sparkSession
-    block_tasks = coreset(points, runs)
-    union = union_of_coresets(spark, block_tasks)
-    final = [Task(key=(r["run_id"],), k_a=r["k_a"], k_b=r["k_b"], seed=r["seed"]) for r in runs]
-    return block_tasks, traverse_small_groups(union, final, RUN_KEY, FAIR)
+def center_arrays(centers: DataFrame) -> DataFrame:
+    """One row per run with its centers as an array ordered by rank."""
+    return parameter_table(centers.groupBy("run_id").agg(F.sort_array(F.collect_list(
+        F.struct("rank", "point_id", "grp", "coords"))).alias("centers")), "centers of runs")
 
 
-def assign(points: DataFrame, runs: list, tasks: list[Task]) -> DataFrame:
+def assign(points: DataFrame, runs: DataFrame, centers: DataFrame) -> DataFrame:
     """Nearest center of every point of every run (ties to the smaller rank).
 
     Returns run_id, point_id, grp, center_rank, center_id, distance.
     """
-    spark = points.sparkSession
-    arrays = center_arrays(spark, tasks, RUN_KEY, KEY_TYPES)
-    pts = run_points(points, runs)
     near = nearest_of(F.col("coords"), F.col("centers"), "rank")
     return (
-        pts.join(F.broadcast(arrays), "run_id")
+        run_points(points, runs).join(center_arrays(centers), "run_id")
         .withColumn("near", near)
         .select("run_id", "point_id", "grp",
                 F.col("near.rank").alias("center_rank"),
@@ -123,18 +86,17 @@ def radius(assigned: DataFrame) -> DataFrame:
     return assigned.groupBy("run_id").agg(F.max("distance").alias("radius"))
 
 
-def radius_profile(points: DataFrame, runs: list, tasks: list[Task]) -> DataFrame:
+def radius_profile(points: DataFrame, runs: DataFrame, centers: DataFrame) -> DataFrame:
     """Radius with the first c centers, for c = 1..k: run_id, centers, radius."""
-    spark = points.sparkSession
-    arrays = center_arrays(spark, tasks, RUN_KEY, KEY_TYPES)
-    pts = run_points(points, runs)
+    most = centers.agg(F.max("rank")).first()[0] or 0
     dists = F.transform(F.col("centers"), lambda c: euclidean(F.col("coords"), c["coords"]))
-    return (
-        pts.join(F.broadcast(arrays), "run_id")
-        .select("run_id", F.posexplode(prefix_minimum(dists)).alias("pos", "m"))
-        .groupBy("run_id", (F.col("pos") + 1).cast("int").alias("centers"))
-        .agg(F.max("m").alias("radius"))
-    )
+    reach = (run_points(points, runs).join(center_arrays(centers), "run_id")
+             .select("run_id", prefix_minimum(dists).alias("reach")))
+    # One column per center count, so that points are not multiplied before they are aggregated.
+    radii = F.array(*[F.max(F.get("reach", F.lit(place))) for place in range(most)])
+    return (reach.groupBy("run_id").agg(radii.cast("array<double>").alias("radii"))
+            .select("run_id", F.posexplode("radii").alias("place", "radius")).where("radius is not null")
+            .select("run_id", (F.col("place") + 1).alias("centers"), "radius"))
 
 
 def label_group(grp: Column) -> Column:

@@ -15,9 +15,8 @@ from pyspark.sql import types as T
 
 from fairtally.functions.distance import nearest_of
 from fairtally.operators import kcenter as kc
-from fairtally.operators.common import collect_bounded
-from fairtally.operators.traversal import FREE, centers_frame
-from fairtally.session import scratch_path
+from fairtally.operators.common import collect_bounded, parameter_table
+from fairtally.session import materialize, scratch_path
 from fairtally.sources.point_files import (
     classify_lines,
     file_dimensions,
@@ -73,15 +72,15 @@ class _Inputs:
         return _validate(load(self.spark, self.base, "clustering_runs"), self.points, self.lines,
                          self.clean(), self.file_points())
 
-    def valid_runs(self, source: str, forced: bool | None = None) -> list:
-        """Collected valid runs of one source; ``forced`` keeps runs with a first point."""
+    def valid_runs(self, source: str, forced: bool | None = None) -> DataFrame:
+        """Valid runs of one source; ``forced`` keeps runs with a first point."""
         df = self.checked_runs().where(F.col("valid") & (F.col("source") == source))
         if forced is True:
             df = df.where(F.col("first_point_id").isNotNull())
-        return sorted(collect_bounded(df, "clustering runs"), key=lambda r: r["run_id"])
+        return parameter_table(df, "clustering runs")
 
 
-def _valid_runs(spark: SparkSession, base: str, source: str, forced: bool | None = None) -> list:
+def _valid_runs(spark: SparkSession, base: str, source: str, forced: bool | None = None) -> DataFrame:
     return _Inputs(spark, base).valid_runs(source, forced)
 
 
@@ -284,42 +283,37 @@ def k_center_radius(spark: SparkSession, base: str) -> DataFrame:
 def _forced(inp: "_Inputs", mode: str = kc.FAIR, source: str = "points"):
     runs = inp.valid_runs(source, forced=True)
     points = inp.clean() if source == "points" else inp.file_points()
-    tasks = kc.forced_traversal(points, runs, mode)
-    return points, runs, tasks
-
-
-def _center_rows(spark: SparkSession, tasks) -> DataFrame:
-    return centers_frame(spark, tasks, kc.RUN_KEY, kc.KEY_TYPES)
+    return points, runs, kc.forced_traversal(points, runs, mode)
 
 
 def fair_fft(spark: SparkSession, base: str) -> DataFrame:
     """Fair farthest-first traversal of each run's whole set from its forced start."""
     inp = _Inputs(spark, base)
-    _, _, tasks = _forced(inp)
-    return _center_rows(spark, tasks).select("run_id", "rank", "point_id", "grp", "gap")
+    _, _, centers = _forced(inp)
+    return centers.select("run_id", "rank", "point_id", "grp", "gap")
 
 
 def fair_fft_files(spark: SparkSession, base: str) -> DataFrame:
     """The same traversal for runs that name a file-based point set."""
     inp = _Inputs(spark, base)
-    _, _, tasks = _forced(inp, source="point_lines")
-    return _center_rows(spark, tasks).select("run_id", "rank", "point_id", "grp", "gap")
+    _, _, centers = _forced(inp, source="point_lines")
+    return centers.select("run_id", "rank", "point_id", "grp", "gap")
 
 
 def k_center_unconstrained(spark: SparkSession, base: str) -> DataFrame:
     """Plain farthest-first traversal with k = k_a + k_b, and its radius."""
     inp = _Inputs(spark, base)
-    points, runs, tasks = _forced(inp, FREE)
-    rad = kc.radius(kc.assign(points, runs, tasks))
-    return (_center_rows(spark, tasks).join(rad, "run_id", "left")
+    points, runs, centers = _forced(inp, kc.FREE)
+    rad = kc.radius(kc.assign(points, runs, centers))
+    return (centers.join(rad, "run_id", "left")
             .select("run_id", "rank", "point_id", "gap", "radius"))
 
 
 def assign_points_to_centers(spark: SparkSession, base: str) -> DataFrame:
     """Cluster of every usable point under each run's forced-start fair centers."""
     inp = _Inputs(spark, base)
-    points, runs, tasks = _forced(inp)
-    assigned = kc.assign(points, runs, tasks).select(
+    points, runs, centers = _forced(inp)
+    assigned = kc.assign(points, runs, centers).select(
         "run_id", "point_id", "center_rank", "center_id", "distance")
     path = scratch_path(spark, "assignments")
     assigned.write.mode("errorifexists").partitionBy("run_id").parquet(path)
@@ -331,15 +325,15 @@ def assign_points_to_centers(spark: SparkSession, base: str) -> DataFrame:
 def cluster_sizes(spark: SparkSession, base: str) -> DataFrame:
     """Size, label mix and reach of every cluster of the forced-start fair centers."""
     inp = _Inputs(spark, base)
-    points, runs, tasks = _forced(inp)
-    assigned = kc.assign(points, runs, tasks)
+    points, runs, centers = _forced(inp)
+    assigned = kc.assign(points, runs, centers)
     stats = (assigned.groupBy("run_id", F.col("center_rank").alias("rank"))
              .agg(F.count(F.lit(1)).alias("members"),
                   F.count_if(F.col("grp") == "A").alias("members_a"),
                   F.count_if(F.col("grp") == "B").alias("members_b"),
                   F.max("distance").alias("reach")))
     return (
-        _center_rows(spark, tasks).select("run_id", "rank", "point_id")
+        centers.select("run_id", "rank", "point_id")
         .join(stats, ["run_id", "rank"], "left")
         .select("run_id", "rank", "point_id",
                 *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
@@ -350,8 +344,8 @@ def cluster_sizes(spark: SparkSession, base: str) -> DataFrame:
 def group_radius(spark: SparkSession, base: str) -> DataFrame:
     """How far the worst-served A, B and other points are from their centers."""
     inp = _Inputs(spark, base)
-    points, runs, tasks = _forced(inp)
-    assigned = kc.assign(points, runs, tasks)
+    points, runs, centers = _forced(inp)
+    assigned = kc.assign(points, runs, centers)
     return (assigned.groupBy("run_id", kc.label_group(F.col("grp")).alias("grp"))
             .agg(F.count(F.lit(1)).alias("points"), F.max("distance").alias("radius"),
                  F.avg("distance").alias("mean_distance")))
@@ -360,16 +354,12 @@ def group_radius(spark: SparkSession, base: str) -> DataFrame:
 def radius_by_rank(spark: SparkSession, base: str) -> DataFrame:
     """Covering radius after each added center of the forced-start fair traversal."""
     inp = _Inputs(spark, base)
-    points, runs, tasks = _forced(inp)
-    profile = kc.radius_profile(points, runs, tasks)
-    rows = []
-    for t in tasks:
-        a = b = 0
-        for rank, _, grp, _, _ in t.centers:
-            a += grp == "A"
-            b += grp == "B"
-            rows.append((t.key[0], rank, a, b))
-    mix = spark.createDataFrame(rows, "run_id bigint, centers int, centers_a int, centers_b int")
+    points, runs, centers = _forced(inp)
+    profile = kc.radius_profile(points, runs, centers)
+    so_far = Window.partitionBy("run_id").orderBy("rank")
+    mix = centers.select("run_id", F.col("rank").alias("centers"), *[
+        F.count_if(F.col("grp") == label).over(so_far).cast("int").alias(name)
+        for label, name in (("A", "centers_a"), ("B", "centers_b"))])
     return mix.join(profile, ["run_id", "centers"]).select(
         "run_id", "centers", "centers_a", "centers_b", "radius")
 
@@ -377,11 +367,15 @@ def radius_by_rank(spark: SparkSession, base: str) -> DataFrame:
 def outlier_points(spark: SparkSession, base: str) -> DataFrame:
     """The ten usable points worst served by each run's forced-start fair centers."""
     inp = _Inputs(spark, base)
-    points, runs, tasks = _forced(inp)
-    worst = kc.top_worst(kc.assign(points, runs, tasks), WORST_POINTS)
+    points, runs, centers = _forced(inp)
+    worst = kc.top_worst(kc.assign(points, runs, centers), WORST_POINTS)
     return worst.select("run_id", "rank", "point_id", "grp", "distance", "center_id")
 
 
+def _center_counts(centers: DataFrame, name: str) -> DataFrame:
+    return centers.groupBy("run_id").agg(F.count("*").cast("int").alias(name))
+
+
 def _both(first, second):
     """Run two independent traversals as concurrent Spark jobs; returns both results."""
     from concurrent.futures import ThreadPoolExecutor
@@ -397,14 +391,13 @@ def fairness_cost(spark: SparkSession, base: str) -> DataFrame:
     runs = inp.valid_runs("points", forced=True)
     points = inp.clean()
     fair, free = _both(lambda: kc.forced_traversal(points, runs, kc.FAIR),
-                       lambda: kc.forced_traversal(points, runs, FREE))
+                       lambda: kc.forced_traversal(points, runs, kc.FREE))
     fair_rad = kc.radius(kc.assign(points, runs, fair)).withColumnRenamed("radius", "fair_radius")
     free_rad = kc.radius(kc.assign(points, runs, free)).withColumnRenamed("radius", "free_radius")
-    sizes = spark.createDataFrame(
-        [(f.key[0], len(f.centers), len(g.centers)) for f, g in zip(fair, free)],
-        "run_id bigint, fair_centers int, free_centers int")
     return (
-        sizes.join(fair_rad, "run_id", "left").join(free_rad, "run_id", "left")
+        runs.select("run_id").join(_center_counts(fair, "fair_centers"), "run_id")
+        .join(_center_counts(free, "free_centers"), "run_id")
+        .join(fair_rad, "run_id", "left").join(free_rad, "run_id", "left")
         .select("run_id", "fair_centers", "fair_radius", "free_centers", "free_radius",
                 F.when(F.col("free_radius") != 0, F.col("fair_radius") / F.col("free_radius"))
                 .alias("ratio"))
@@ -418,9 +411,7 @@ def fair_coreset(spark: SparkSession, base: str) -> DataFrame:
     """Round one: per-block fair traversal with the full quotas."""
     inp = _Inputs(spark, base)
     runs = inp.valid_runs("points")
-    tasks = kc.coreset(inp.clean(), runs)
-    return centers_frame(spark, tasks, kc.BLOCK_KEY, kc.KEY_TYPES).select(
-        "run_id", "block", "rank", "point_id", "grp")
+    return kc.coreset(inp.clean(), runs).select("run_id", "block", "rank", "point_id", "grp")
 
 
 def fair_k_center(spark: SparkSession, base: str) -> DataFrame:
@@ -428,38 +419,37 @@ def fair_k_center(spark: SparkSession, base: str) -> DataFrame:
     inp = _Inputs(spark, base)
     runs = inp.valid_runs("points")
     _, final = kc.two_round(inp.clean(), runs)
-    return _center_rows(spark, final).select("run_id", "rank", "point_id", "grp")
+    return final.select("run_id", "rank", "point_id", "grp")
 
 
-def _report(spark: SparkSession, points: DataFrame, runs: list) -> DataFrame:
-    _, final = kc.two_round(points, runs)
-    rad = kc.radius(kc.assign(points, runs, final))
-    counts = kc.set_counts(points)
-    run_sets = kc.runs_frame(spark, runs).select("run_id", "dataset")
-    centers = _center_rows(spark, final).select("run_id", "rank", "point_id", "coords", "grp")
-    return (
-        run_sets.join(counts, "dataset", "left")
-        .join(centers, "run_id", "left")
+def _report(points: DataFrame, runs: DataFrame) -> DataFrame:
+    """The report table of the two-round method, written and read back."""
+    _, centers = kc.two_round(points, runs)
+    rad = kc.radius(kc.assign(points, runs, centers))
+    report = (
+        runs.select("run_id", "dataset").join(kc.set_counts(points), "dataset", "left")
+        .join(centers.select("run_id", "rank", "point_id", "coords", "grp"), "run_id", "left")
         .join(rad, "run_id", "left")
         .select("run_id",
                 *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["n_points", "n_a", "n_b"]],
                 "rank", "point_id", "coords", "grp",
                 F.when(F.col("rank").isNotNull(), F.col("radius")).alias("radius"))
     )
+    return materialize(report, "k-center-report")
 
 
 def fair_k_center_report(spark: SparkSession, base: str) -> DataFrame:
     """Two-round fair k-center for every valid run on the points table."""
     inp = _Inputs(spark, base)
     runs = inp.valid_runs("points")
-    return _report(spark, inp.clean(), runs)
+    return _report(inp.clean(), runs)
 
 
 def fair_k_center_files(spark: SparkSession, base: str) -> DataFrame:
     """Two-round fair k-center for every valid run on a file-based point set."""
     inp = _Inputs(spark, base)
     runs = inp.valid_runs("point_lines")
-    return _report(spark, inp.file_points(), runs)
+    return _report(inp.file_points(), runs)
 
 
 def fair_k_center_quality(spark: SparkSession, base: str) -> DataFrame:
@@ -471,19 +461,16 @@ def fair_k_center_quality(spark: SparkSession, base: str) -> DataFrame:
     inp = _Inputs(spark, base)
     points = inp.clean()
     runs = inp.valid_runs("points")
-    forced_runs = [r for r in runs if r["first_point_id"] is not None]
+    forced_runs = runs.where("first_point_id is not null")
     (_, final), single = _both(lambda: kc.two_round(points, runs),
                                lambda: kc.forced_traversal(points, forced_runs, kc.FAIR))
     two = kc.radius(kc.assign(points, runs, final)).withColumnRenamed("radius", "two_round_radius")
     one = kc.radius(kc.assign(points, forced_runs, single)).withColumnRenamed(
         "radius", "single_round_radius")
-    sizes = spark.createDataFrame(
-        [(t.key[0], len(t.centers)) for t in final], "run_id bigint, two_round_centers int")
-    single_sizes = spark.createDataFrame(
-        [(t.key[0], len(t.centers)) for t in single], "run_id bigint, single_round_centers int")
     return (
-        sizes.join(two, "run_id", "left")
-        .join(single_sizes, "run_id", "left")
+        runs.select("run_id").join(_center_counts(final, "two_round_centers"), "run_id", "left")
+        .join(two, "run_id", "left")
+        .join(_center_counts(single, "single_round_centers"), "run_id", "left")
         .join(one, "run_id", "left")
         .select("run_id", "two_round_centers", "two_round_radius", "single_round_centers",
                 "single_round_radius",
@@ -503,13 +490,7 @@ def coreset_sizes(spark: SparkSession, base: str) -> DataFrame:
     inp = _Inputs(spark, base)
     runs = inp.valid_runs("points")
     blocked = kc.with_blocks(kc.run_points(inp.clean(), runs))
-    sizes = blocked.groupBy("run_id", "block").agg(
-        F.count(F.lit(1)).alias("points"),
-        F.count_if(F.col("grp") == "A").alias("points_a"),
-        F.count_if(F.col("grp") == "B").alias("points_b"))
-    tasks = kc.coreset(inp.clean(), runs)
-    centers = centers_frame(spark, tasks, kc.BLOCK_KEY, kc.KEY_TYPES).groupBy("run_id", "block").agg(
-        F.count(F.lit(1)).alias("centers"))
-    return (sizes.join(centers, ["run_id", "block"], "left")
-            .select("run_id", "block", "points", "points_a", "points_b",
-                    F.coalesce("centers", F.lit(0)).cast("bigint").alias("centers")))
+    points_a, points_b = (F.count_if(F.col("grp") == label) for label in ("A", "B"))
+    return blocked.groupBy("run_id", "block").agg(
+        F.count("*").alias("points"), points_a.alias("points_a"), points_b.alias("points_b"),
+        (F.least(F.first("k_a"), points_a) + F.least(F.first("k_b"), points_b)).alias("centers"))

@@ -1,12 +1,14 @@
 """Fair and unconstrained farthest-first traversal against a brute-force loop."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from fairtally.functions.hashing import h32_py
 from fairtally.operators import kcenter as kc
+from fairtally.operators import traversal
 from fairtally.plans import cluster_jobs
 from fairtally.sources.points import clean_points
 from fairtally.sources.tables import POINTS, load
@@ -64,9 +66,22 @@ def _points(spark, spec):
     return spark.createDataFrame(rows, POINTS)
 
 
-def _run(k_a, k_b, first=0, blocks=1, seed=7):
-    return {"run_id": 1, "dataset": "toy", "k_a": k_a, "k_b": k_b, "blocks": blocks,
-            "seed": seed, "first_point_id": first}
+POINT_ROWS = ("run_id long, k_a int, k_b int, seed long, start_id long, point_id long, "
+              "coords array<double>, grp string")
+RUNS = "run_id long, dataset string, k_a int, k_b int, blocks int, seed long, first_point_id long"
+
+
+def _run(spark, k_a, k_b, first=0, blocks=1, seed=7):
+    return spark.createDataFrame([(1, "toy", k_a, k_b, blocks, seed, first)], RUNS)
+
+
+def _centers(rows):
+    """Centers of each run in rank order."""
+    out = {}
+    for row in sorted(rows.collect(), key=lambda r: r["rank"]):
+        out.setdefault(row["run_id"], []).append(row)
+        assert len(out[row["run_id"]]) == row["rank"]
+    return out
 
 
 CASES = [
@@ -82,54 +97,85 @@ CASES = [
 @pytest.mark.parametrize("spec,k_a,k_b,expected,radius", CASES)
 def test_small_cases(spark, spec, k_a, k_b, expected, radius):
     pts = _points(spark, spec)
-    runs = [_run(k_a, k_b)]
-    tasks = kc.forced_traversal(pts, runs)
-    assert [c[1] for c in tasks[0].centers] == expected
-    got = kc.radius(kc.assign(pts, runs, tasks)).first()["radius"]
+    runs = _run(spark, k_a, k_b)
+    centers = kc.forced_traversal(pts, runs)
+    assert [c["point_id"] for c in _centers(centers)[1]] == expected
+    got = kc.radius(kc.assign(pts, runs, centers)).first()["radius"]
     assert got == pytest.approx(radius)
 
 
 def test_without_forced_start_only_quota_labels_start(spark):
     pts = _points(spark, [("A", 0), ("B", 5), ("B", 9)])
-    _, final = kc.two_round(pts, [_run(0, 1, first=None)])
-    assert [c[2] for c in final[0].centers] == ["B"]
+    _, final = kc.two_round(pts, _run(spark, 0, 1, first=None))
+    assert [c["grp"] for c in final.collect()] == ["B"]
 
 
-def test_distributed_equals_brute_force_on_tables(spark, small):
+@pytest.mark.parametrize("limit", [traversal.GROUP_POINTS, 10])
+@pytest.mark.parametrize("mode", [kc.FAIR, kc.FREE])
+def test_traversal_equals_brute_force_on_tables(spark, small, mode, limit):
+    # With a limit of ten points, every run is traversed across the cluster.
     points = clean_points(load(spark, small, "points"))
     runs = cluster_jobs._valid_runs(spark, small, "points", forced=True)
-    assert runs
     by_set = {}
     for r in points.collect():
         by_set.setdefault(r["dataset"], []).append((r["point_id"], list(r["coords"]), r["grp"]))
-    for free in (False, True):
-        tasks = kc.forced_traversal(points, runs, kc.FREE if free else kc.FAIR)
-        for run, task in zip(runs, tasks):
-            want = brute(by_set[run["dataset"]], run["k_a"], run["k_b"], run["first_point_id"],
-                         free=free)
-            got = [(c[1], c[2], c[4]) for c in task.centers]
-            assert [g[:2] for g in got] == [w[:2] for w in want]
-            for g, w in zip(got, want):
-                assert (g[2] is None and w[2] is None) or g[2] == pytest.approx(w[2], rel=1e-12)
-
-
-def test_two_round_laws(spark, small):
+    found = _centers(traversal.farthest_first(kc.run_points(points, runs), kc.RUN_KEY, mode, limit))
+    assert found
+    for run in runs.collect():
+        want = brute(by_set[run["dataset"]], run["k_a"], run["k_b"], run["first_point_id"], free=mode == kc.FREE)
+        assert [(c["point_id"], c["grp"], c["gap"]) for c in found[run["run_id"]]] == want
+
+
+def test_spread_traversal_with_ties(spark):
+    # Made-up points on a small grid, most of them at equal distances.
+    draw = random.Random(5)
+    rows = [(run, 3, 4, 1, None, i, [float(draw.randint(0, 3)), float(draw.randint(0, 3))], draw.choice("AABC"))
+            for run in range(4) for i in range(60)]
+    points = spark.createDataFrame(rows, POINT_ROWS)
+    found = _centers(traversal.farthest_first(points, kc.RUN_KEY, limit=5))
+    for run in range(4):
+        want = brute([(r[5], r[6], r[7]) for r in rows if r[0] == run], 3, 4, seed=1)
+        assert [(c["point_id"], c["grp"], c["gap"]) for c in found[run]] == want
+
+
+def test_a_pass_over_far_clusters_finds_several_centers(spark, monkeypatch):
+    # Made-up clusters of ten points each, far apart.
+    draw = random.Random(6)
+    middles = [(draw.uniform(0, 1e6), draw.uniform(0, 1e6)) for _ in range(30)]
+    rows = [(1, 90, 0, 1, 0, 10 * c + i, [x + draw.random(), y + draw.random()], "A")
+            for c, (x, y) in enumerate(middles) for i in range(10)]
+    points = spark.createDataFrame(rows, POINT_ROWS)
+    passes = []
+    news = traversal._Large.news
+    monkeypatch.setattr(traversal._Large, "news", lambda group: passes.append(1) or news(group))
+    found = _centers(traversal.farthest_first(points, kc.RUN_KEY, limit=5))
+    assert [(c["point_id"], c["grp"], c["gap"]) for c in found[1]] == brute(
+        [(r[5], r[6], r[7]) for r in rows], 90, 0, first=0)
+    assert len(passes) < 45
+
+
+@pytest.mark.parametrize("limit", [traversal.GROUP_POINTS, 40])
+def test_two_round_laws(spark, small, monkeypatch, limit):
+    # With a limit of forty points, blocks and their union are merged in several levels.
+    monkeypatch.setattr(traversal.reduced_traversal, "__defaults__", (limit,))
     points = clean_points(load(spark, small, "points"))
     runs = cluster_jobs._valid_runs(spark, small, "points")
     counts = {r["dataset"]: r for r in kc.set_counts(points).collect()}
     blocks, final = kc.two_round(points, runs)
-    valid_ids = {(r["dataset"], r["point_id"]) for r in points.select("dataset", "point_id").collect()}
-    for run, task in zip(runs, final):
-        n = counts[run["dataset"]]
-        labels = [c[2] for c in task.centers]
+    by_run = _centers(final)
+    valid = {(r["dataset"], r["point_id"]) for r in points.select("dataset", "point_id").collect()}
+    for run in runs.collect():
+        n, centers = counts[run["dataset"]], by_run.get(run["run_id"], [])
+        labels, ids = [c["grp"] for c in centers], [c["point_id"] for c in centers]
         assert labels.count("A") == min(run["k_a"], n["n_a"])
         assert labels.count("B") == min(run["k_b"], n["n_b"])
-        ids = [c[1] for c in task.centers]
         assert len(ids) == len(set(ids))
-        assert all((run["dataset"], i) in valid_ids for i in ids)
+        assert all((run["dataset"], i) in valid for i in ids)
         if run["blocks"] == 1:
-            round_one = [c[1] for t in blocks if t.key[0] == run["run_id"] for c in t.centers]
-            assert sorted(round_one) == sorted(ids)
+            assert sorted(ids) == sorted(r["point_id"] for r in blocks.where(F.col("run_id") == run["run_id"]).collect())
+    sizes = {(r["run_id"], r["block"]): r["centers"] for r in cluster_jobs.coreset_sizes(spark, small).collect()}
+    found = blocks.groupBy("run_id", "block").count().collect()
+    assert {(r["run_id"], r["block"]): r["count"] for r in found} == {k: n for k, n in sizes.items() if n}
 
 
 def test_blocks_do_not_depend_on_partitioning(spark, small):
@@ -152,35 +198,16 @@ def test_cluster_sizes_cover_all_points(spark, small):
     sizes = cluster_jobs.cluster_sizes(spark, small)
     total = {r["run_id"]: r["m"] for r in sizes.groupBy("run_id").agg(F.sum("members").alias("m")).collect()}
     counts = {r["dataset"]: r["n_points"] for r in cluster_jobs.group_counts(spark, small).collect()}
-    for run in cluster_jobs._valid_runs(spark, small, "points", forced=True):
+    for run in cluster_jobs._valid_runs(spark, small, "points", forced=True).collect():
         assert total[run["run_id"]] == counts[run["dataset"]]
 
 
-@pytest.mark.parametrize("forced", [True, False])
-def test_grouped_kernel_equals_lockstep(spark, small, forced):
-    from fairtally.operators.traversal import Task, farthest_first, traverse_small_groups
-
-    points = clean_points(load(spark, small, "points"))
-    runs = cluster_jobs._valid_runs(spark, small, "points", forced=True if forced else None)
-    cands = kc.run_points(points, runs)
-
-    def tasks():
-        return [Task(key=(r["run_id"],), k_a=r["k_a"], k_b=r["k_b"], seed=r["seed"],
-                     start_id=r["first_point_id"] if forced else None) for r in runs]
-
-    a = farthest_first(cands, tasks(), kc.RUN_KEY, kc.FAIR)
-    b = traverse_small_groups(cands, tasks(), kc.RUN_KEY, kc.FAIR)
-    for x, y in zip(a, b):
-        assert [c[:3] for c in x.centers] == [c[:3] for c in y.centers]
-        assert [c[4] for c in x.centers] == [c[4] for c in y.centers]
-
-
 def test_coreset_sizes_add_up(spark, small):
     sizes = cluster_jobs.coreset_sizes(spark, small)
     counts = {r["dataset"]: r for r in cluster_jobs.group_counts(spark, small).collect()}
     per_run = {r["run_id"]: r for r in sizes.groupBy("run_id").agg(
         F.sum("points").alias("points"), F.sum("centers").alias("centers")).collect()}
-    for run in cluster_jobs._valid_runs(spark, small, "points"):
+    for run in cluster_jobs._valid_runs(spark, small, "points").collect():
         assert per_run[run["run_id"]]["points"] == counts[run["dataset"]]["n_points"]
     for r in sizes.collect():
         assert r["centers"] <= r["points"]
@@ -203,7 +230,7 @@ def test_fairness_cost_agrees_with_its_parts(spark, small):
 
 def test_assignment_and_outliers_equal_brute_force(spark, small):
     points = clean_points(load(spark, small, "points"))
-    runs = {r["run_id"]: r for r in cluster_jobs._valid_runs(spark, small, "points", forced=True)}
+    runs = {r["run_id"]: r for r in cluster_jobs._valid_runs(spark, small, "points", forced=True).collect()}
     by_set = {}
     for r in points.collect():
         by_set.setdefault(r["dataset"], []).append((r["point_id"], list(r["coords"]), r["grp"]))
