@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairtally.operators.common import running_total
+from fairtally.operators.common import parameter_table, running_total
 
 
 def item_histogram(items: DataFrame) -> DataFrame:
@@ -106,33 +106,36 @@ def admitted_batches(items: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def last_batches(items: DataFrame, runs: DataFrame) -> DataFrame:
+    """The batch after which each run stops: run_id, stream_id, last_batch.
+
+    Batches are admitted in order, so this one number stands for all of a run's
+    batches. The table has a row per run and is broadcast when it is small.
+    """
+    last = admitted_batches(items, runs).groupBy("run_id", "stream_id").agg(F.max("batch_id").alias("last_batch"))
+    return parameter_table(last, "last batches")
+
+
 def batch_prefix(items: DataFrame, runs: DataFrame) -> DataFrame:
     """Items of each run's admitted batches: run_id, stream_id, batch_id, seq, item."""
-    admitted = admitted_batches(items, runs).select("run_id", "stream_id", "batch_id")
-    return items.join(admitted, ["stream_id", "batch_id"]).select(
+    return items.join(last_batches(items, runs), "stream_id").where("batch_id <= last_batch").select(
         "run_id", "stream_id", "batch_id", "seq", "item")
 
 
 def item_prefix(items: DataFrame, runs: DataFrame) -> DataFrame:
     """Exactly the first n items of each run's stream, by seq.
 
-    Whole batches are taken while they end at or before the n-th item; only
-    the one batch that crosses n is ranked by seq, so no window ever spans a
-    whole stream.
+    Only the batch that reaches n is ranked by seq, to find the last position that a
+    run takes; all other items are compared with that position.
     """
-    admitted = admitted_batches(items, runs).join(runs.select("run_id", "n"), "run_id")
-    whole = admitted.where(F.col("items_before") + F.col("items") <= F.col("n"))
-    split = (admitted.where(F.col("items_before") + F.col("items") > F.col("n"))
-             .withColumn("keep", F.col("n") - F.col("items_before")))
-    full_rows = items.join(whole.select("run_id", "stream_id", "batch_id"),
-                           ["stream_id", "batch_id"])
-    w = Window.partitionBy("run_id", "stream_id", "batch_id").orderBy("seq")
-    cut_rows = (items.join(split.select("run_id", "stream_id", "batch_id", "keep"),
-                           ["stream_id", "batch_id"])
-                .withColumn("pos", F.row_number().over(w))
-                .where(F.col("pos") <= F.col("keep")))
-    cols = ["run_id", "seq", "batch_id", "item"]
-    return full_rows.select(*cols).unionByName(cut_rows.select(*cols))
+    last = (admitted_batches(items, runs).where("last").join(runs.select("run_id", "n"), "run_id")
+            .select("run_id", "stream_id", "batch_id", (F.col("n") - F.col("items_before")).alias("keep")))
+    in_order = Window.partitionBy("run_id").orderBy("seq")
+    ends = (items.join(parameter_table(last, "last batches"), ["stream_id", "batch_id"])
+            .withColumn("position", F.row_number().over(in_order)).where("position <= keep")
+            .groupBy("run_id", "stream_id").agg(F.max("seq").alias("last_seq")))
+    return items.join(parameter_table(ends, "last positions"), "stream_id").where("seq <= last_seq").select(
+        "run_id", "seq", "batch_id", "item")
 
 
 def prefix_histogram(prefix: DataFrame) -> DataFrame:

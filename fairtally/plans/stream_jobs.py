@@ -218,16 +218,19 @@ def stream_frequent_items(spark: SparkSession, base: str, phi: float = STREAM_PH
 def global_frequent_items(spark: SparkSession, base: str, phi: float = GLOBAL_PHI) -> DataFrame:
     """Items holding at least ``phi`` of all items, and in how many streams each is frequent."""
     items = _items(spark, base)
-    hist = ops.item_histogram(items).select("stream_id", "item", "freq")
-    per_stream = hist.join(ops.stream_sizes(items), "stream_id").withColumn(
+    hist = materialize(ops.item_histogram(items).select("stream_id", "item", "freq"), "histogram")
+    sizes = hist.groupBy("stream_id").agg(F.sum("freq").alias("n_items"))
+    per_stream = hist.join(sizes, "stream_id").withColumn(
         "frequent_here", F.col("freq") >= F.lit(phi) * F.col("n_items"))
-    total = int(items.agg(F.count(F.lit(1))).first()[0])
+    total = hist.agg(F.sum("freq").alias("total"))
     return (
         per_stream.groupBy("item")
         .agg(F.sum("freq").cast("bigint").alias("freq"),
              F.count(F.lit(1)).alias("streams"),
              F.count_if("frequent_here").alias("frequent_in"))
-        .where(F.col("freq") >= F.lit(phi) * F.lit(float(total)))
+        .crossJoin(F.broadcast(total))  # one row
+        .where(F.col("freq") >= F.lit(phi) * F.col("total").cast("double"))
+        .drop("total")
     )
 
 
@@ -310,10 +313,7 @@ def count_min_frequent_items(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _cm_frequent(prefix: DataFrame, runs: DataFrame) -> DataFrame:
-    joined = countmin.frequent_items(prefix, runs)
-    hist = ops.prefix_histogram(prefix)
-    return (joined.join(hist, ["run_id", "item"])
-            .select("run_id", "item", "joined_batch", F.col("freq").alias("true_freq")))
+    return countmin.frequent_items(prefix, runs).select("run_id", "item", "joined_batch", "true_freq")
 
 
 def count_min_accuracy(spark: SparkSession, base: str) -> DataFrame:
@@ -355,19 +355,19 @@ def count_min_collisions(spark: SparkSession, base: str) -> DataFrame:
     """Frequent prefix items sharing every bucket with another prefix item."""
     _, runs, prefix = _prefix(spark, base)
     hist = ops.prefix_histogram(prefix)
-    signed = (hist.join(runs.select("run_id", "w", "cm_a", "cm_b", "cm_threshold"), "run_id")
-              .withColumn("sig", countmin.signature(F.col("item"), F.col("cm_a"), F.col("cm_b"),
-                                                    F.col("w"))))
-    frequent = signed.where(F.col("freq") >= F.col("cm_threshold")).select("run_id", "sig", "item")
-    others = signed.select("run_id", "sig", F.col("item").alias("other"),
-                           F.col("freq").alias("other_freq"))
-    p = F.lit(countmin.PRIME).cast("bigint")
-    return (
-        frequent.join(others, ["run_id", "sig"])
-        .where(F.col("item") != F.col("other"))
-        .select("run_id", "item", "other", "other_freq",
-                (F.pmod(F.col("item"), p) == F.pmod(F.col("other"), p)).alias("congruent"))
-    )
+    hist = materialize(hist.withColumn("residue", countmin.residue(F.col("item"))), "prefix-histogram")
+    coefficients = runs.select("run_id", "w", "cm_a", "cm_b")
+    # Buckets belong to residues; only these few are compared with each other.
+    buckets = hist.select("run_id", "residue").distinct().join(coefficients, "run_id").select(
+        "run_id", "residue",
+        countmin.signature(F.col("residue"), F.col("cm_a"), F.col("cm_b"), F.col("w")).alias("buckets"))
+    frequent = hist.join(runs.select("run_id", "cm_threshold"), "run_id").where("freq >= cm_threshold").select(
+        "run_id", "residue", "item")
+    shared = (frequent.join(buckets, ["run_id", "residue"])
+              .withColumnRenamed("residue", "own").join(buckets, ["run_id", "buckets"]))
+    others = hist.select("run_id", "residue", F.col("item").alias("other"), F.col("freq").alias("other_freq"))
+    return shared.join(others, ["run_id", "residue"]).where("item != other").select(
+        "run_id", "item", "other", "other_freq", (F.col("own") == F.col("residue")).alias("congruent"))
 
 
 # Sticky Sampling.

@@ -32,12 +32,17 @@ def classified_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_items(lines: DataFrame) -> DataFrame:
-    """Valid items: stream_id, seq, batch_id, batch_time, item (one per seq)."""
-    return (
-        classified_lines(lines)
-        .where(F.col("reason").isNull())
-        .select("stream_id", "seq", "batch_id", "batch_time", "item")
-    )
+    """Valid items: stream_id, seq, batch_id, batch_time, item (one per seq).
+
+    Copies of a line are equal, so lines are parsed where they are read, and the
+    shuffle that drops copies moves 64-bit items instead of texts.
+    """
+    return _parsed(lines).dropDuplicates(LINE_KEY)
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    return lines.where(integer_reason(F.col("text")).isNull()).select(
+        "stream_id", "seq", "batch_id", "batch_time", integer_value(F.col("text")).alias("item"))
 
 
 def item_rejects(lines: DataFrame) -> DataFrame:
@@ -62,11 +67,8 @@ def write_items(lines: DataFrame, path: str) -> None:
     shuffle both removes redelivered copies and lays out the files. Files stay
     bounded and a very long stream is written by many tasks.
     """
-    laid = (lines.select("stream_id", "seq", "batch_id", "batch_time", "text")
+    laid = (_parsed(lines)
             .withColumn("seq_range", F.floor(F.col("seq") / F.lit(LINES_PER_FILE)))
             .repartition("stream_id", "seq_range")
             .dropDuplicates(["stream_id", "seq_range", "seq"]))
-    items = (laid.where(integer_reason(F.col("text")).isNull())
-             .select("stream_id", "seq", "batch_id", "batch_time",
-                     integer_value(F.col("text")).alias("item")))
-    items.write.mode("errorifexists").partitionBy("stream_id").parquet(path)
+    laid.drop("seq_range").write.mode("errorifexists").partitionBy("stream_id").parquet(path)
