@@ -1,6 +1,7 @@
 """Count-Min and Sticky Sampling: hand-derived cases, laws and a brute force."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +55,29 @@ def test_late_collision_needs_a_recurrence(spark):
     assert est[5] == 4
 
 
+@pytest.mark.parametrize("w", [1, 3, 50])
+@pytest.mark.parametrize("chunk", [2, 4096])
+def test_frequent_set_equals_simulation(spark, w, chunk):
+    draw = random.Random(w)
+    # Made-up batches of few distinct items; 9 and 8200 are congruent.
+    batches = [draw.choices([1, 2, 3, 9, 8200, -4], [9, 4, 2, 1, 1, 1], k=draw.randint(1, 6)) for _ in range(30)]
+    cm_a, cm_b, n = (17, 4001), (5, 8190), sum(map(len, batches))
+    runs, prefix = _runs(spark, n, phi=0.3, w=w, cm_a=cm_a, cm_b=cm_b), _prefix(spark, batches)
+    cells, joined, seen = {}, {}, {}
+    for number, items in enumerate(batches):
+        buckets = {x: [(j, (a * x + b) % 8191 % w) for j, (a, b) in enumerate(zip(cm_a, cm_b))] for x in items}
+        for x in items:
+            seen[x] = seen.get(x, 0) + 1
+            for cell in buckets[x]:
+                cells[cell] = cells.get(cell, 0) + 1
+        for x in items:
+            if min(cells[cell] for cell in buckets[x]) >= 0.3 * n:
+                joined.setdefault(x, number)
+    found = countmin.frequent_items(prefix, runs, chunk).collect()
+    assert {r["item"]: (r["joined_batch"], r["true_freq"]) for r in found} == {
+        x: (number, seen[x]) for x, number in joined.items()}
+
+
 def test_truncated_exact_threshold(spark):
     items = [1] * 28 + list(range(100, 172))
     prefix = _prefix(spark, [items])
