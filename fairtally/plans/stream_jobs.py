@@ -416,6 +416,35 @@ def sticky_accuracy(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def sticky_rate_sweep(spark: SparkSession, base: str, steps: int = 10) -> DataFrame:
+    """Dictionary size and recall of each run for epsilon = phi*step/steps, to choose epsilon.
+
+    All steps share the draws of a run, so a larger epsilon only ever loses items.
+    ``recall`` is null for a run without a frequent item.
+    """
+    _, runs, prefix = _prefix(spark, base)
+    phi, delta, n = F.col("phi"), F.col("delta"), F.col("n")
+    swept = (
+        runs.select("run_id", "n", "phi", "delta", "seed", "cm_threshold",
+                    F.explode(F.sequence(F.lit(1), F.lit(steps - 1))).alias("step"))
+        .withColumn("epsilon", phi * F.col("step") / steps)
+        .withColumn("r", F.ceil(F.log(1 / (delta * phi)) / F.col("epsilon")).cast("bigint"))
+        .withColumn("p", F.least(F.lit(1.0), F.col("r") / n)))
+    key = F.struct("run_id", "step")  # every step is a run of its own
+    tried = sticky.trials(prefix.join(swept.select("run_id", "step"), "run_id").withColumn("run_id", key),
+                          swept.withColumn("run_id", key))
+    dictionary = materialize(sticky.dictionary_batch(tried).select("run_id.*", "item", "sampled_count"), "dictionaries")
+    sizes = dictionary.groupBy("run_id", "step").agg(F.count("*").alias("dict_size"))
+    recalled = F.count_if(F.col("sampled_count") >= (phi - F.col("epsilon")) * n)
+    true_items = (
+        ops.prefix_histogram(prefix).join(swept, "run_id").where("freq >= cm_threshold")
+        .join(dictionary, ["run_id", "step", "item"], "left")
+        .groupBy("run_id", "step").agg(F.count("*").alias("true_items"), (recalled / F.count("*")).alias("recall")))
+    return (swept.join(sizes, ["run_id", "step"], "left").join(true_items, ["run_id", "step"], "left")
+            .select("run_id", "step", "epsilon", "r", F.coalesce("true_items", F.lit(0)).alias("true_items"),
+                    F.coalesce("dict_size", F.lit(0)).alias("dict_size"), "recall"))
+
+
 # Reports.
 
 

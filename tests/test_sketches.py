@@ -149,6 +149,23 @@ def test_sticky_allowed_error(spark, small):
         assert r["true_freq"] >= r["sampled_count"] >= thresholds[r["run_id"]]
 
 
+def test_sweep_of_sampling_rates(spark, small):
+    rows = stream_jobs.sticky_rate_sweep(spark, small).collect()
+    hist = stream_jobs.prefix_histogram(spark, small)
+    distinct = {r["run_id"]: r["count"] for r in hist.groupBy("run_id").count().collect()}
+    runs = {r["run_id"]: r for r in stream_jobs._runs(spark, small).collect()}
+    assert len(rows) == 9 * len(runs)
+    before = {}
+    for r in sorted(rows, key=lambda r: (r["run_id"], r["step"])):
+        run, size = runs[r["run_id"]], distinct.get(r["run_id"], 0)
+        assert r["r"] == math.ceil(math.log(1 / (run["delta"] * run["phi"])) / r["epsilon"])
+        assert r["dict_size"] <= before.get(r["run_id"], size)
+        before[r["run_id"]] = r["dict_size"]
+        assert (r["recall"] is None) == (r["true_items"] == 0)
+        if r["r"] >= run["n"]:
+            assert r["dict_size"] == size and r["recall"] in (None, 1.0)
+
+
 def test_count_min_never_underestimates(spark, small):
     est = stream_jobs.count_min_estimate(spark, small)
     assert est.where(F.col("excess") < 0).count() == 0
