@@ -46,8 +46,11 @@ def _runs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _prefix(spark: SparkSession, base: str):
-    """Items, valid runs and the runs' batch prefixes, the prefix written once."""
-    items = _items(spark, base)
+    """Items, valid runs and the runs' batch prefixes.
+
+    Items and prefixes are read several times, so both are written once.
+    """
+    items = materialize(_items(spark, base), "items")
     runs = _runs(spark, base)
     return items, runs, materialize(ops.batch_prefix(items, runs), "prefix")
 
@@ -246,7 +249,7 @@ def stream_prefix_batches(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_prefix_items(spark: SparkSession, base: str) -> DataFrame:
     """Exactly the first n items of each run's stream."""
-    items = _items(spark, base)
+    items = materialize(_items(spark, base), "items")
     return ops.item_prefix(items, _runs(spark, base))
 
 
