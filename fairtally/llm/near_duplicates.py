@@ -8,13 +8,14 @@ registers make a band, and sets that agree on a band are compared:
 1. equal sets count as one set from the start, however many documents hold it;
 2. every set of a band is compared with one pivot of that band, so a band of n
    sets costs n comparisons;
-3. sets that such links leave in different components of one band are compared
-   with each other, unless their distances from the pivot, or their sizes,
-   already rule out a link.
-
-A comparison first estimates the similarity from the registers, then confirms
-it on the full sets. Two sets at similarity 0.75 share no band, and are missed,
-about five times in a million.
+3. where such links leave a band in several components, its full sets meet in
+   blocks of bounded size. A block counts the shingles that sets outside its
+   largest component share with the others, and returns only links that join
+   two components, so its result is never longer than its input.
+
+Comparisons with a pivot first estimate the similarity from the registers, then
+confirm it on the full sets. Two sets at similarity 0.75 share no band, and are
+missed, about five times in a million.
 """
 
 from __future__ import annotations
@@ -44,6 +45,10 @@ PERCENT = 75
 # of cases, times one in 2**MANTISSA_BITS.
 CHANCE = 0.17 / 2**MANTISSA_BITS
 
+# Shingles of one band that meet in one block; larger bands are split in parts,
+# and every two parts meet.
+BLOCK_SHINGLES = 2_000_000
+
 # An estimate this far from the truth is over five standard deviations off.
 MARGIN = 0.22
 
@@ -126,6 +131,50 @@ def sketches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
                          "registers array<smallint>")
 
 
+def joining_links(sets: list[np.ndarray], component: np.ndarray, part: np.ndarray) -> list[tuple[int, int]]:
+    """Links between similar sets that join all components with a link between them.
+
+    With two parts, sets are compared with those of the other part only; rows
+    are ordered by part. Results are pairs of places in ``sets``.
+    """
+    sizes = np.array([len(x) for x in sets])
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    values, names = np.unique(np.concatenate(sets), return_inverse=True)
+    # A set can be similar to another only if others hold most of its shingles.
+    shared = np.add.reduceat((np.bincount(names) > 1)[names].astype(np.int64), starts)
+    _, label = np.unique(component, return_inverse=True)
+    largest = np.bincount(label).argmax()
+    border = np.searchsorted(part, part[-1])  # 0 with a single part
+    marked, links = np.zeros(len(values), np.int32), []
+    for row in np.flatnonzero(100 * shared >= PERCENT * sizes):
+        if label[row] == largest:  # every set outside looks for links into it
+            continue
+        low, high = (border, len(sets)) if row < border or not border else (0, border)
+        own = names[starts[row]:ends[row]]
+        marked[own] = 1
+        common = np.add.reduceat(marked[names[starts[low]:ends[high - 1]]], starts[low:high] - starts[low])
+        marked[own] = 0
+        similar = 100 * common >= PERCENT * (sizes[row] + sizes[low:high] - common)
+        near, first = np.unique(label[low:high][similar], return_index=True)
+        for other, place in zip(near, np.flatnonzero(similar)[first] + low, strict=True):
+            if other != label[row]:
+                links.append((row, place))
+        merged = np.append(near, label[row])
+        label[np.isin(label, merged)] = largest if largest in near else label[row]
+    return links
+
+
+def _block_links(block: pa.Table) -> pa.Table:
+    block = block.sort_by("part").combine_chunks()
+    column = block.column("shingles").combine_chunks()
+    sets = np.split(column.flatten().to_numpy(), np.asarray(column.value_lengths()).cumsum()[:-1])
+    keys = block.column("set_key").to_numpy()
+    links = joining_links(sets, block.column("component").to_numpy(), block.column("part").to_numpy())
+    ends = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": keys[ends[:, 0]], "b": keys[ends[:, 1]]})
+
+
 class _Comparison:
     """Compares pairs of sets (a, b): estimated from sketches, then exactly."""
 
@@ -148,13 +197,18 @@ class _Comparison:
         return (both.withColumn("similarity", (equal / REGISTERS - CHANCE) / (1 - CHANCE))
                 .drop("ra", "rb"))
 
-    def confirmed(self, pairs: DataFrame) -> DataFrame:
-        """Those of ``pairs`` whose full sets are similar enough."""
-        one_text = self._of_sets(pairs).select("id", "text_key", "set_key")
+    def full_sets(self, named: DataFrame) -> DataFrame:
+        """``set_key`` and ``shingles`` of every set in the column ``set_key`` of ``named``."""
+        one_text = (self.table.join(named, "set_key", "left_semi").dropDuplicates(["set_key"])
+                    .select("id", "text_key", "set_key"))
         same = (F.col("d.id").eqNullSafe(F.col("s.id"))) & (F.col("d.text_key") == F.col("s.text_key"))
         texts = (self.docs.alias("d").join(one_text.alias("s"), same)
-                 .select("s.set_key", "d.text"))
-        sets = (texts.mapInArrow(_shingle_batches, "set_key long, shingles array<long>"))
+                 .select("s.set_key", "d.text").dropDuplicates(["set_key"]))
+        return texts.mapInArrow(_shingle_batches, "set_key long, shingles array<long>")
+
+    def confirmed(self, pairs: DataFrame) -> DataFrame:
+        """Those of ``pairs`` whose full sets are similar enough."""
+        sets = self.full_sets(pairs.select(F.explode(F.array("a", "b")).alias("set_key")))
         both = (pairs.select("a", "b")
                 .join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("sa")), "a")
                 .join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("sb")), "b"))
@@ -162,6 +216,20 @@ class _Comparison:
         union = F.size("sa") + F.size("sb") - common
         return both.where(100 * common >= PERCENT * union).select("a", "b").distinct()
 
+    def joining(self, rows: DataFrame) -> DataFrame:
+        """Links (a, b) that join components of one band.
+
+        ``rows`` has ``band``, ``set_key``, ``component`` and ``parts``, the
+        number of parts that the band is split in.
+        """
+        part = F.pmod(F.xxhash64("set_key"), F.col("parts")).alias("part")
+        other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+        blocks = (rows.join(self.full_sets(rows.select("set_key")), "set_key")
+                  .select("*", part).select("*", other)
+                  .select("band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                          "part", "set_key", "component", "shingles"))
+        return blocks.groupBy("band", "low", "high").applyInArrow(_block_links, "a long, b long")
+
 
 def _components(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Per row ``id``, ``text_key``, ``n_shingles`` and ``component``.
@@ -180,33 +248,23 @@ def _components(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
               .where("pivot != last").drop("last"))
     members = materialize(bands.join(pivots, "band").where("set_key != pivot").distinct(), "bands")
 
-    stars = materialize(compare.estimated(
-        members.select(F.col("set_key").alias("a"), F.col("pivot").alias("b")).distinct()), "stars")
-    likely = stars.where(F.col("similarity") >= PERCENT / 100 - MARGIN)
+    stars = compare.estimated(
+        members.select(F.col("set_key").alias("a"), F.col("pivot").alias("b")).distinct())
+    likely = materialize(stars.where(F.col("similarity") >= PERCENT / 100 - MARGIN), "likely")
     links = materialize(compare.confirmed(likely), "confirmed")
     groups = materialize(connected_components(links, "a", "b"), "groups")
 
-    # What one band still holds in different groups is compared pair by pair.
+    # Bands that still hold several groups; their pivots have met every set.
     named = F.coalesce("component", "set_key").alias("component")
     open_rows = (members.join(groups, members["set_key"] == groups["node"], "left")
-                 .select("band", "set_key", "n_shingles", "pivot", named))
-    mixed = (open_rows.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-             .where("x != y").select("band"))
-    rows = materialize(open_rows.join(mixed, "band", "left_semi").join(
-        stars.select(F.col("a").alias("set_key"), F.col("b").alias("pivot"), "similarity"),
-        ["set_key", "pivot"]), "mixed")
-    x, y = rows.alias("x"), rows.alias("y")
-    sizes = [F.col("x.n_shingles"), F.col("y.n_shingles")]
-    possible = ((F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component"))
-                & (100 * F.least(*sizes) >= PERCENT * F.greatest(*sizes))
-                # Jaccard distance obeys the triangle inequality.
-                & (F.abs(F.col("x.similarity") - F.col("y.similarity")) <= 1 - PERCENT / 100 + MARGIN))
-    pairs = (x.join(y, possible).select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b"))
-             .distinct())
-    pairs = materialize(compare.estimated(pairs)
-                        .where(F.col("similarity") >= PERCENT / 100 - MARGIN).select("a", "b"), "pairs")
+                 .select("band", "set_key", "n_shingles", named))
+    several = (open_rows.groupBy("band")
+               .agg(F.min("component").alias("x"), F.max("component").alias("y"),
+                    F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts"))
+               .where("x != y").select("band", "parts"))
+    rows = materialize(open_rows.join(several, "band").drop("n_shingles"), "several")
     joined = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    groups = connected_components(joined.unionByName(compare.confirmed(pairs)), "a", "b")
+    groups = connected_components(joined.unionByName(compare.joining(rows)), "a", "b")
 
     return (table.join(groups, table["set_key"] == groups["node"], "left")
             .select("id", "text_key", "n_shingles", F.when(

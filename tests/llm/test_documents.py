@@ -67,6 +67,32 @@ def test_near_duplicates_equal_all_pairs(spark, small, odd_docs):
     assert found == {i: (root(i), len(sets[i])) for i in ids}
 
 
+@pytest.mark.parametrize("block", [2_000_000, 40_000])
+def test_many_near_copies_equal_all_pairs(spark, monkeypatch, block):
+    # Made-up copies of one text, each with words left out or replaced: similarities from 0.4 to 0.9.
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
+    draw = np.random.default_rng(5)
+    texts = []
+    for _ in range(2000):
+        words = [f"w{i}" for i in range(120)]
+        for place in draw.integers(0, 120, draw.integers(1, 7)):
+            words[place] = "" if draw.random() < 0.5 else f"other{draw.integers(50)}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = near_duplicates.shingle_sets(texts)
+    sizes = np.array([len(x) for x in sets])
+    held = np.zeros((len(sets), len(values := np.unique(np.concatenate(sets)))), np.float32)
+    held[np.repeat(np.arange(len(sets)), sizes), np.searchsorted(values, np.concatenate(sets))] = 1
+    common = held @ held.T
+    linked = 100 * common >= 75 * (sizes[:, None] + sizes - common)
+    root = np.arange(len(sets))
+    while (root != (lower := np.where(linked, root, len(sets)).min(axis=1))).any():
+        root = lower
+    assert 10 < len(set(root)) < 1990
+    found = near_duplicates.near_duplicate_groups(docs).collect()
+    assert {r.id: r.component_id for r in found} == dict(enumerate(root))
+
+
 def test_shingle_sets_equal_sets_of_words(monkeypatch):
     texts = [None, "", " \n", "a", "A", "a b", "b a", "a b c d e", "A b  c\nd e", " a b c d e f ",
              "a b c d e a b c d e a", "\x00", "\x00\x00", "é É", "a\xa0b", "x" * 200_000 + " y z"]
