@@ -10,20 +10,59 @@ from __future__ import annotations
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fairtally.llm.texts import Learned, nested_rows, slices
+from fairtally.llm.bpe import byte_symbols
+from fairtally.llm.texts import Remembered, nested_rows, slices
 from fairtally.llm.token_counts import tokenizer
 
-# A word with the white space before it: byte-level patterns never join two.
-_UNITS = re.compile(r"\s*\S+|\s+")
-# Characters that Python, but not the vocabulary's pattern, takes for white space.
-_UNSURE = re.compile("[\x1c-\x1f]")
+# How byte-level vocabularies cut a text into pieces before they merge bytes.
+_CUT = r"'(?:[stmd]|re|ve|ll)| ?[{L}]+| ?[{N}]+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
+_PIECES = regex.compile(_CUT.format(L=r"\p{L}", N=r"\p{N}"))
+# The same for texts in Latin-1, where plain ranges are several times as fast.
+_LATIN_PIECES = re.compile(_CUT.format(L="A-Za-zªµºÀ-ÖØ-öø-ÿ", N="0-9²³¹¼½¾"))
+_LATIN = re.compile("[\x00-\xff]*")
+# Latin, Greek, Cyrillic and punctuation: here every Unicode version has the same
+# letters. Python alone takes \x1c to \x1f for white space.
+_FAMILIAR = re.compile("[\x00-\x1b\x20-\u036f\u0390-\u04ff\u2000-\u206f]*")
+
+
+@lru_cache(maxsize=1)
+def _text_encoder(model: str) -> Callable[[str], bytes]:
+    """A function from texts to their ids as bytes, kept by a worker over all its tasks.
+
+    Texts are cut as the vocabulary says. The library's model merges each piece
+    once, and the ids are remembered. Texts that hold special tokens or rare
+    characters, and those of other kinds of vocabularies, go through the library whole.
+    """
+    own, spec = tokenizer(model), json.loads(model)
+    merge, symbols = own.model.tokenize, dict(enumerate(byte_symbols()))
+    special = [token["content"] for token in spec["added_tokens"]]
+    cut = spec["pre_tokenizer"] or {}
+    by_piece = (cut.get("type") == "ByteLevel" and cut.get("use_regex", True)
+                and not cut["add_prefix_space"] and spec["normalizer"] is None)
+
+    def piece_ids(piece: str) -> bytes:
+        plain = piece if piece.isascii() else piece.encode().decode("latin-1")
+        return array("i", [token.id for token in merge(plain.translate(symbols))]).tobytes()
+
+    remembered = Remembered(piece_ids).__getitem__
+
+    def text_ids(text: str) -> bytes:
+        if not by_piece or not _FAMILIAR.fullmatch(text) or any(map(text.__contains__, special)):
+            return array("i", own.encode(text, add_special_tokens=False).ids).tobytes()
+        pieces = _LATIN_PIECES if _LATIN.fullmatch(text) else _PIECES
+        return b"".join(map(remembered, pieces.findall(text)))
+
+    return text_ids
 
 
 def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int,
@@ -35,29 +74,13 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int,
     Rows that repeat an id stay side by side, and null ids come first.
     """
     text = open(vocabulary, encoding="utf-8").read()
-    spec = json.loads(text)
-    by_unit = (spec["pre_tokenizer"] or {}).get("type") == "ByteLevel" and spec["normalizer"] is None
-    special = [token["content"] for token in spec["added_tokens"]]
     model = docs.sparkSession.sparkContext.broadcast(text)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, place = tokenizer(model.value), 0
-        encode = lambda texts: [np.array(x.ids, np.int32).tobytes()
-                                for x in own.encode_batch_fast(texts, add_special_tokens=False)]
-        units, end = Learned(encode), np.int32(end_id).tobytes()
-
-        def split(text: str | None) -> list[str]:
-            """Pieces that can be encoded one by one."""
-            if not text:
-                return []
-            whole = not by_unit or _UNSURE.search(text) or any(map(text.__contains__, special))
-            return [text] if whole else _UNITS.findall(text)
-
+        ids, end, place = _text_encoder(model.value), np.int32(end_id).tobytes(), 0
         for batch in slices(batches):
-            texts = [split(text) for text in batch.column("text").to_pylist()]
-            units.learn(texts)
-            rows = [np.frombuffer(b"".join(map(units.__getitem__, text)) + end, np.int32)
-                    for text in texts]
+            rows = [np.frombuffer(ids(text or "") + end, np.int32)
+                    for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(np.arange(place, place + len(rows))),
                  nested_rows(rows, pa.int32())], ["doc_id", "place", "ids"])
