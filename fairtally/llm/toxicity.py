@@ -50,10 +50,11 @@ def segments(scores: np.ndarray, gap: float = NEUTRAL) -> list[tuple[int, int, f
     """All maximal scoring segments: (start, end, score), end exclusive.
 
     Zero entries score ``gap``. Each positive entry joins the nearest earlier
-    segment that starts lower than it, as long as that one ends lower too, so
-    every segment is pushed and merged at most once.
+    segment that starts lower than it, as long as that one ends lower too. Every
+    segment keeps the place of the nearest earlier one that starts lower, so the
+    search skips what lies between and the whole scan takes linear time.
     """
-    out: list[list] = []  # start, end, total before, total after
+    out: list[list] = []  # start, end, total before, total after, place of the lower one
     lost = seen = 0
     for at in np.flatnonzero(scores):
         before = lost + gap * (at - seen)
@@ -62,17 +63,18 @@ def segments(scores: np.ndarray, gap: float = NEUTRAL) -> list[tuple[int, int, f
         if after <= before:
             continue
         new = [int(at), int(at) + 1, before, after]
-        held = len(out)
+        held = len(out) - 1
         while True:
-            held -= 1
             while held >= 0 and out[held][2] >= new[2]:
-                held -= 1
+                held = out[held][4]
             if held < 0 or out[held][3] >= new[3]:
                 break
-            new = [out[held][0], new[1], out[held][2], new[3]]
+            start, _, low, _, lower = out[held]
+            new = [start, new[1], low, new[3]]
             del out[held:]
-        out.append(new)
-    return [(a, b, high - low) for a, b, low, high in out]
+            held = lower
+        out.append([*new, held])
+    return [(a, b, high - low) for a, b, low, high, _ in out]
 
 
 @dataclass(frozen=True)
