@@ -254,3 +254,22 @@ def test_assignment_and_outliers_equal_brute_force(spark, small):
         worst = sorted(want.items(), key=lambda kv: (-kv[1][2], kv[0]))[:10]
         got = sorted(outliers[run_id])
         assert [(g[1], g[2]) for g in got] == [(pid, v[2]) for pid, v in worst]
+
+
+def test_points_of_large_groups_are_dealt_out_evenly(spark, monkeypatch):
+    """One input partition holds every point, which stands in four groups."""
+    monkeypatch.setattr(traversal, "TASK_POINTS", 20)
+    monkeypatch.setattr(traversal, "WRITE_EVERY", 1)
+    held, write = [], traversal.materialize
+
+    def watched(df, name):
+        if name == "traversal-state":
+            held.append([r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()])
+        return write(df, name)
+
+    monkeypatch.setattr(traversal, "materialize", watched)
+    rows = [(run, 1, 1, 0, 0, i, [float(i * i % 101)], "AB"[i % 2]) for i in range(200) for run in range(4)]
+    points = spark.createDataFrame(rows, "run_id long, k_a int, k_b int, seed long, start_id long, point_id long, "
+                                         "coords array<double>, grp string").coalesce(1)
+    assert traversal.farthest_first(points, kc.RUN_KEY, limit=10).count() == 8
+    assert held and sum(held[0]) == 800 and max(held[0]) < 100
