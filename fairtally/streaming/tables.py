@@ -1,8 +1,7 @@
 """Result tables kept current while ``item_lines`` arrives as a stream.
 
-A table holds one row per key. Every micro-batch adds up its own lines and merges the
-result into the table, which is laid out in buckets of keys: only buckets that hold a
-key of the micro-batch are written anew, the others stay the files they are.
+A table holds one row per key. Every micro-batch adds up its own lines and adds the
+result to the table as a layer (see ``layers``), so it writes what it met, not the table.
 
 Redelivered lines are told by their position. Positions seen are kept as ranges, so
 this state grows with the gaps between them, and by one row for every ``SEQ_CHUNK``
@@ -14,31 +13,17 @@ starts from the version before it, and a restarted job from the last committed o
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fairtally.session import scratch_path
 from fairtally.streaming.engine import FILES_PER_BATCH, SEQ_CHUNK, line_positions
+from fairtally.streaming.layers import LAYERS, KeyedTable, add_layer, folders
 from fairtally.streaming.store import VersionedTables
 
-BUCKETS = 32
-
 SEEN = T.StructType([T.StructField("stream_id", T.LongType()), T.StructField("chunk", T.LongType()),
                      T.StructField("low", T.LongType()), T.StructField("high", T.LongType())])
-PLACES = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("folder", T.StringType())])
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """What a table holds, as SQL over the lines: its keys, and how lines and then rows of a key become one row."""
-
-    schema: str
-    keys: dict[str, str]
-    from_lines: dict[str, str]
-    from_rows: dict[str, str]
 
 
 def unseen(lines: DataFrame, seen: DataFrame) -> DataFrame:
@@ -62,21 +47,14 @@ def with_positions(seen: DataFrame, lines: DataFrame) -> DataFrame:
             .select("stream_id", "chunk", "low", "high"))
 
 
+def _layers(store: VersionedTables, last: tuple[int, str] | None) -> list[tuple]:
+    return [tuple(row) for row in store.read(last and last[1], "layers", LAYERS).collect()]
+
+
 def read_current(spark: SparkSession, root: str, table: KeyedTable) -> DataFrame:
     """The table as of the last committed micro-batch of the job under ``root``."""
     store = VersionedTables(spark, f"{root}/state")
-    last = store.latest()
-    return _read(spark, store.read(last and last[1], "places", PLACES).collect(), table)
-
-
-def _named(values: dict[str, str]) -> list[Column]:
-    return [F.expr(value).alias(name) for name, value in values.items()]
-
-
-def _read(spark: SparkSession, places: list, table: KeyedTable) -> DataFrame:
-    if not places:
-        return spark.createDataFrame([], table.schema)
-    return spark.read.schema(table.schema).parquet(*[f"{p['folder']}/bucket={p['bucket']}" for p in places])
+    return table.read(spark, folders(_layers(store, store.latest()), "table"))
 
 
 def keep_current(spark: SparkSession, source: str, table: KeyedTable, root: str | None = None,
@@ -88,23 +66,9 @@ def keep_current(spark: SparkSession, source: str, table: KeyedTable, root: str
     def on_batch(lines: DataFrame, epoch: int) -> None:
         last = store.latest(below=epoch)
         seen = store.read(last and last[1], "seen", SEEN)
-        places = {p["bucket"]: p["folder"] for p in store.read(last and last[1], "places", PLACES).collect()}
         new = unseen(lines, seen).persist()
-        bucket = F.pmod(F.xxhash64(*table.keys), F.lit(BUCKETS)).cast("int").alias("bucket")
-        keys = [F.expr(value).alias(name) for name, value in table.keys.items()]
-        added = new.where("item is not null").groupBy(*keys).agg(*_named(table.from_lines)).persist()
-        touched = [row["bucket"] for row in added.select(bucket).distinct().collect()]
-        if touched:
-            held = _read(spark, [{"bucket": b, "folder": places[b]} for b in touched if b in places], table)
-            folder = scratch_path(spark, "buckets")
-            (held.unionByName(added).groupBy(*table.keys)
-             .agg(*_named(table.from_rows))
-             .withColumn("bucket", bucket).repartition("bucket")
-             .write.mode("errorifexists").partitionBy("bucket").parquet(folder))
-            places |= dict.fromkeys(touched, folder)
-        store.write(epoch, {"seen": with_positions(seen, new),
-                            "places": spark.createDataFrame(sorted(places.items()), PLACES)})
-        added.unpersist()
+        layers = add_layer(_layers(store, last), "table", table, table.of_lines(new.where("item is not null")))
+        store.write(epoch, {"seen": with_positions(seen, new), "layers": spark.createDataFrame(layers, LAYERS)})
         new.unpersist()
 
     query = (line_positions(spark, source, max_files).writeStream.foreachBatch(on_batch)
