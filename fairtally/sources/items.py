@@ -8,6 +8,8 @@ evenly because a key has at most a handful of copies.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,21 +56,19 @@ def item_rejects(lines: DataFrame) -> DataFrame:
     )
 
 
-# Consecutive lines of one stream that share an output file.
+# Stored lines that one task sorts out and writes, on average.
 LINES_PER_FILE = 1_000_000
 
 
 def write_items(lines: DataFrame, path: str) -> None:
     """Parse raw lines and store the valid items partitioned by stream.
 
-    Lines are hash-partitioned once by stream and by ranges of
-    ``LINES_PER_FILE`` positions; de-duplicating on (stream, range, seq),
-    which is the same as on (stream, seq), reuses that partitioning, so one
-    shuffle both removes redelivered copies and lays out the files. Files stay
-    bounded and a very long stream is written by many tasks.
+    Lines are dealt out once, by ranges of (stream, seq) that hold about
+    ``LINES_PER_FILE`` of them. Copies of a line meet in one range, so the same
+    shuffle removes redelivered copies and lays out the files. There are as many
+    ranges as the lines need: what a task holds does not grow with the table, nor
+    with the number of streams.
     """
-    laid = (_parsed(lines)
-            .withColumn("seq_range", F.floor(F.col("seq") / F.lit(LINES_PER_FILE)))
-            .repartition("stream_id", "seq_range")
-            .dropDuplicates(["stream_id", "seq_range", "seq"]))
-    laid.drop("seq_range").write.mode("errorifexists").partitionBy("stream_id").parquet(path)
+    ranges = max(1, math.ceil(lines.count() / LINES_PER_FILE))
+    laid = _parsed(lines).repartitionByRange(ranges, *LINE_KEY).dropDuplicates(LINE_KEY)
+    laid.write.mode("errorifexists").partitionBy("stream_id").parquet(path)

@@ -1,5 +1,8 @@
 """Plain text line sources: point files and item streams."""
 
+from pyspark.sql import functions as F
+
+from fairtally.sources import items
 from fairtally.sources.point_files import read_points_text
 from fairtally.streaming.sources import distinct_summary_stream, read_item_stream
 
@@ -30,3 +33,15 @@ def test_text_item_stream(spark, tmp_path):
     assert spark.sql("select items from tcounts").first()["items"] == 6
     row = spark.sql("select * from tdistinct").first()
     assert (row["distinct_items"], row["largest_item"]) == (4, 9)
+
+
+def test_no_task_writes_much_more_than_a_file_of_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(items, "LINES_PER_FILE", 50)
+    lines = spark.range(2000).selectExpr(
+        "id % 2 as stream_id", "id div 2 as seq", "id div 10 as batch_id", "timestamp_seconds(id) as batch_time",
+        "timestamp_seconds(id) as sent_at", "cast(id as string) as text")
+    path = str(tmp_path / "items")
+    items.write_items(lines.unionByName(lines), path)  # every line comes twice
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    written = [r["count"] for r in spark.read.parquet(path).groupBy(task).count().collect()]
+    assert sum(written) == 2000 and max(written) <= 100
