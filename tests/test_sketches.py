@@ -213,3 +213,11 @@ def test_chunked_running_total_equals_one_window(spark, peers):
         for k, b, v, s in got:
             totals.setdefault(k, []).append(s)
         assert all(max(ss) == sum(v for kk, _, v in rows if kk == k) for k, ss in totals.items())
+
+
+def test_prefixes_are_cut_from_items_written_once(spark, small, monkeypatch):
+    """Several runs share a stream; only its items are written, not those of every run."""
+    written, write = [], stream_jobs.materialize
+    monkeypatch.setattr(stream_jobs, "materialize", lambda df, name: written.append(name) or write(df, name))
+    items, _, prefix = stream_jobs._prefix(spark, small)
+    assert written == ["items"] and prefix.count() > items.count()
