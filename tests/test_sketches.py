@@ -78,6 +78,21 @@ def test_frequent_set_equals_simulation(spark, w, chunk):
         x: (number, seen[x]) for x, number in joined.items()}
 
 
+def test_items_are_not_repeated_for_sketch_rows(spark, monkeypatch):
+    """Buckets are worked out for counts of residues, however often an item occurs."""
+    hashed, with_buckets = [], countmin.with_buckets
+
+    def counted(keys, runs):
+        hashed.append(keys.count())
+        return with_buckets(keys, runs)
+
+    monkeypatch.setattr(countmin, "with_buckets", counted)
+    prefix, runs = _prefix(spark, [[7] * 50, [7] * 50 + [8]]), _runs(spark, 101, phi=0.6)
+    found = countmin.frequent_items(prefix, runs).collect()
+    assert [(r["item"], r["joined_batch"], r["true_freq"]) for r in found] == [(7, 1, 100)]
+    assert max(hashed) <= 2
+
+
 def test_truncated_exact_threshold(spark):
     items = [1] * 28 + list(range(100, 172))
     prefix = _prefix(spark, [items])
