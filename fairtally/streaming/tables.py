@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fairtally.session import scratch_path
-from fairtally.streaming.engine import FILES_PER_BATCH, SEQ_CHUNK, line_positions
+from fairtally.streaming.engine import SEQ_CHUNK, line_positions
 from fairtally.streaming.layers import LAYERS, KeyedTable, add_layer, folders
 from fairtally.streaming.store import VersionedTables
 
@@ -58,7 +58,7 @@ def read_current(spark: SparkSession, root: str, table: KeyedTable) -> DataFrame
 
 
 def keep_current(spark: SparkSession, source: str, table: KeyedTable, root: str | None = None,
-                 max_files: int | None = FILES_PER_BATCH) -> DataFrame:
+                 max_files: int | None = None) -> DataFrame:
     """Run (or resume) the job that keeps ``table`` current, until its input is used up."""
     root = root or scratch_path(spark, "keyed-stream")
     store = VersionedTables(spark, f"{root}/state")
