@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from fairtally.functions import numbers
 from fairtally.sources.items import item_rejects, parse_items
 from fairtally.sources.point_files import classify_lines
 from fairtally.sources.points import classify_points, set_dimensions
@@ -76,3 +77,11 @@ def test_field_count_tie_goes_to_smaller(spark):
     got = {r["line_id"]: r["reason"] for r in classify_lines(df).select("line_id", "reason").collect()}
     assert got == {1: None, 2: "field_count"}
     assert classify_lines(df).where(F.col("reason").isNull()).count() == 1
+
+
+def test_ascii_lines_need_no_digit_table(spark, monkeypatch):
+    """Only lines with other characters are translated; this made-up table turns 1 and a wide 1 into 9."""
+    monkeypatch.setattr(numbers, "UNICODE_DIGITS", "1１")
+    monkeypatch.setattr(numbers, "ASCII_VALUES", "99")
+    lines = spark.createDataFrame([("1",), ("１",)], "text string")
+    assert [r[0] for r in lines.select(numbers.integer_value(F.col("text"))).collect()] == [1, 9]
