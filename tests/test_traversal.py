@@ -273,3 +273,14 @@ def test_points_of_large_groups_are_dealt_out_evenly(spark, monkeypatch):
                                          "coords array<double>, grp string").coalesce(1)
     assert traversal.farthest_first(points, kc.RUN_KEY, limit=10).count() == 8
     assert held and sum(held[0]) == 800 and max(held[0]) < 100
+
+
+def test_many_groups_are_dealt_out_by_their_points(spark, monkeypatch):
+    monkeypatch.setattr(traversal, "TASK_POINTS", 50)
+    rows = [(run, 1, 1, 0, None, i, [float(i * i % 31)], "AB"[i % 2]) for run in range(100) for i in range(10)]
+    points = spark.createDataFrame(rows, POINT_ROWS)
+    centers = traversal.reduced_traversal(points, ["run_id"])
+    assert centers.select(F.spark_partition_id().alias("task")).distinct().count() > 8  # a shuffle has eight here
+    monkeypatch.undo()
+    assert sorted(map(tuple, centers.select("run_id", "rank", "point_id").collect())) == sorted(
+        map(tuple, traversal.traverse_groups(points, ["run_id"]).select("run_id", "rank", "point_id").collect()))
