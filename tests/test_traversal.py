@@ -284,3 +284,13 @@ def test_many_groups_are_dealt_out_by_their_points(spark, monkeypatch):
     monkeypatch.undo()
     assert sorted(map(tuple, centers.select("run_id", "rank", "point_id").collect())) == sorted(
         map(tuple, traversal.traverse_groups(points, ["run_id"]).select("run_id", "rank", "point_id").collect()))
+
+
+def test_stored_points_do_not_repeat_the_centers_of_their_group(spark, monkeypatch):
+    written, store = [], traversal.materialize
+    monkeypatch.setattr(traversal, "WRITE_EVERY", 1)
+    monkeypatch.setattr(traversal, "materialize", lambda df, name: written.append((name, df.columns)) or store(df, name))
+    rows = [(1, 1, 1, 0, None, i, [float(i)], "AB"[i % 2]) for i in range(30)]
+    traversal.farthest_first(spark.createDataFrame(rows, POINT_ROWS), ["run_id"], limit=10)
+    states = [columns for name, columns in written if name == "traversal-state"]
+    assert states and not any("new" in columns for columns in states)
