@@ -44,6 +44,15 @@ def test_congruent_items_share_every_bucket(spark):
     assert sorted(r["estimate"] for r in est.collect()) == [3, 3, 3]
 
 
+def test_excess_is_found_without_moving_items_again(spark):
+    prefix = _prefix(spark, [[5, 8196, 8196, 7], [5, -8186, 6, 9, 9]])
+    runs = _runs(spark, 3, w=3)
+    hist = ops.prefix_histogram(prefix)
+    freq = {r["item"]: r["freq"] for r in hist.collect()}
+    over = [r["estimate"] - freq[r["item"]] for r in countmin.estimate(hist, countmin.build(hist, runs), runs).collect()]
+    assert [tuple(r) for r in countmin.excess(hist, runs).collect()] == [(1, max(over), sum(over) / len(over))]
+
+
 def test_late_collision_needs_a_recurrence(spark):
     prefix = _prefix(spark, [[5], [8196, 8196, 8196]])
     runs = _runs(spark, 4, phi=0.5)
