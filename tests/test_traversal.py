@@ -286,6 +286,15 @@ def test_many_groups_are_dealt_out_by_their_points(spark, monkeypatch):
         map(tuple, traversal.traverse_groups(points, ["run_id"]).select("run_id", "rank", "point_id").collect()))
 
 
+def test_exact_traversals_of_many_groups_are_dealt_out_by_their_points(spark, monkeypatch):
+    monkeypatch.setattr(traversal, "TASK_POINTS", 50)
+    rows = [(run, 1, 1, 0, 0, i, [float(i * i % 31)], "AB"[i % 2]) for run in range(100) for i in range(10)]
+    rows += [(100, 1, 1, 0, 0, i, [float(i)], "AB"[i % 2]) for i in range(30)]  # one group is large
+    centers = traversal.farthest_first(spark.createDataFrame(rows, POINT_ROWS), ["run_id"], limit=20)
+    tasks = centers.where("run_id < 100").select(F.input_file_name().alias("file")).distinct().count()
+    assert centers.count() == 202 and tasks > 8  # a shuffle has eight here
+
+
 def test_stored_points_do_not_repeat_the_centers_of_their_group(spark, monkeypatch):
     written, store = [], traversal.materialize
     monkeypatch.setattr(traversal, "WRITE_EVERY", 1)
